@@ -1,4 +1,18 @@
 """Reference SQL (DuckDB dialect) stating what some queries return, used by
-the tests to cross-check the Spark plans on the same tables."""
+the tests to cross-check the Spark plans on the same tables.  Each statement
+lives beside the code of its model; this module only collects them."""
 
-ORACLE_SQL: dict[str, str] = {}
+from bazaar.plans import gold, silver
+
+ORACLE_SQL: dict[str, str] = {
+    "stg_customers": silver.STG_CUSTOMERS_SQL,
+    "stg_orders": silver.STG_ORDERS_SQL,
+    "stg_order_items": silver.STG_ORDER_ITEMS_SQL,
+    "stg_products": silver.STG_PRODUCTS_SQL,
+    "stg_marketing_campaigns": silver.STG_MARKETING_CAMPAIGNS_SQL,
+    "dim_customers": gold.DIM_CUSTOMERS_SQL,
+    "rpt_customer_metrics": gold.RPT_CUSTOMER_METRICS_SQL,
+    "fct_orders": gold.FCT_ORDERS_SQL,
+    "fct_order_items": gold.FCT_ORDER_ITEMS_SQL,
+    "rpt_product_performance": gold.RPT_PRODUCT_PERFORMANCE_SQL,
+}

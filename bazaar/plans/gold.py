@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 from bazaar.functions import MONEY, dec, exact_ratio, lit_date, safe_ratio
 from bazaar.operators.stats import approx_percentiles, exact_percentiles, null_safe_join
+from bazaar.plans import silver
+from bazaar.plans import sqltext as sql
 from bazaar.plans.silver import AS_OF, Date
 
 SEGMENTS = ("never_purchased", "one_time", "occasional", "regular", "champion")
@@ -442,3 +444,198 @@ def approx_product_reach(stg_products: DataFrame, fct_lines: DataFrame, rsd: flo
         F.greatest(F.col("approx_orders"), F.lit(1)).cast("long").alias("approx_orders"),
         "total_units_sold",
     )
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_STAGED = f"""
+c AS ({silver.STG_CUSTOMERS_SQL}),
+o AS ({silver.STG_ORDERS_SQL}),
+li AS ({silver.STG_ORDER_ITEMS_SQL}),
+p AS ({silver.STG_PRODUCTS_SQL})
+"""
+
+DIM_CUSTOMERS_SQL = f"""
+WITH {_STAGED},
+h AS (
+  SELECT customer_id,
+         count(DISTINCT order_id) AS total_orders,
+         count(DISTINCT CASE WHEN is_completed THEN order_id END) AS completed_orders,
+         count(DISTINCT CASE WHEN is_cancelled THEN order_id END) AS cancelled_orders,
+         count(DISTINCT CASE WHEN has_discount THEN order_id END) AS orders_with_discount,
+         sum(total_amount) AS rev, count(*) AS n, sum(discount_amount) AS disc,
+         min(order_date) AS first_d, max(order_date) AS last_d
+  FROM o GROUP BY customer_id
+),
+d AS (
+  SELECT c.*, coalesce(h.total_orders, 0) AS t_orders, coalesce(h.completed_orders, 0) AS t_completed,
+         coalesce(h.cancelled_orders, 0) AS t_cancelled, coalesce(h.orders_with_discount, 0) AS t_disc_orders,
+         CAST(coalesce(h.rev, 0) AS DECIMAL(18,2)) AS t_rev, h.n, CAST(coalesce(h.disc, 0) AS DECIMAL(18,2)) AS t_disc,
+         h.first_d, h.last_d, CAST(DATE '2025-01-01' - h.last_d AS INTEGER) AS days_since
+  FROM c LEFT JOIN h ON c.customer_id = h.customer_id
+)
+SELECT customer_id, email, first_name, last_name, first_name || ' ' || last_name AS full_name,
+       phone_clean AS phone, date_of_birth, customer_age, acquisition_channel,
+       created_at AS account_created_at, days_since_signup AS customer_tenure_days,
+       t_orders AS total_orders, t_completed AS completed_orders, t_cancelled AS cancelled_orders,
+       t_rev AS lifetime_revenue,
+       CAST(CASE WHEN n > 0 THEN {sql.rdiv(sql.cents('t_rev'), '100 * n', 6)} ELSE 0 END AS DECIMAL(18,6)) AS avg_order_value,
+       t_disc_orders AS orders_with_discount, t_disc AS total_discounts_received,
+       first_d AS first_order_date, last_d AS most_recent_order_date, days_since AS days_since_last_order,
+       CASE WHEN t_orders = 0 THEN 'never_purchased' WHEN t_orders = 1 THEN 'one_time'
+            WHEN t_orders <= 5 THEN 'occasional' WHEN t_orders <= 10 THEN 'regular' ELSE 'champion' END AS customer_segment,
+       CASE WHEN t_rev = 0 THEN 'no_value' WHEN t_rev < 100 THEN 'low_value' WHEN t_rev < 500 THEN 'medium_value'
+            WHEN t_rev < 1000 THEN 'high_value' ELSE 'vip' END AS value_tier,
+       CASE WHEN days_since IS NULL THEN 'never_ordered' WHEN days_since <= 30 THEN 'active'
+            WHEN days_since <= 90 THEN 'at_risk' ELSE 'churned' END AS activity_status,
+       t_orders > 0 AS has_purchased, t_cancelled > 0 AS has_cancelled_order, t_disc_orders > 0 AS uses_discounts,
+       loaded_at
+FROM d
+"""
+
+
+def _pct_sql(p100: int) -> str:
+    """Interpolated percentile of cents ``v`` at ``p100``/100 over ranks ``rn``."""
+    lo = f"(({p100} * (n - 1)) // 100)"
+    hi = f"((({p100} * (n - 1)) + 99) // 100)"
+    frac = f"(({p100} * (n - 1)) - 100 * {lo})"
+    vlo = f"max(CASE WHEN rn = {lo} THEN v END)"
+    vhi = f"max(CASE WHEN rn = {hi} THEN v END)"
+    return f"CAST({sql.rdiv(f'{vlo} * 100 + ({vhi} - {vlo}) * {frac}', '10000', 2)} AS DECIMAL(18,2))"
+
+
+_COHORT = "customer_segment, value_tier, activity_status, acquisition_channel"
+_COHORT_JOIN = " AND ".join(f"a.{k} IS NOT DISTINCT FROM q.{k}" for k in COHORT_KEYS)
+
+RPT_CUSTOMER_METRICS_SQL = f"""
+WITH d AS ({DIM_CUSTOMERS_SQL}),
+a AS (
+  SELECT {_COHORT},
+         count(DISTINCT customer_id) AS customer_count,
+         sum(total_orders) AS total_orders, sum(completed_orders) AS completed_orders,
+         sum(cancelled_orders) AS cancelled_orders, CAST(sum(lifetime_revenue) AS DECIMAL(18,2)) AS total_revenue,
+         count(*) AS n_rows, sum({sql.cents('lifetime_revenue')}) AS rev_c,
+         sum(CAST(avg_order_value * 1000000 AS HUGEINT)) AS aov_u,
+         sum(customer_tenure_days) AS ten_s, count(customer_tenure_days) AS ten_n,
+         sum(days_since_last_order) AS ds_s, count(days_since_last_order) AS ds_n,
+         sum(customer_age) AS age_s, count(customer_age) AS age_n,
+         sum(orders_with_discount) AS total_orders_with_discount,
+         CAST(sum(total_discounts_received) AS DECIMAL(18,2)) AS total_discount_amount,
+         sum({sql.cents('total_discounts_received')}) AS disc_c,
+         count_if(has_purchased) AS n_purchased, count_if(has_cancelled_order) AS n_cancel,
+         count_if(uses_discounts) AS n_disc, max(loaded_at) AS last_updated_at
+  FROM d GROUP BY ALL
+),
+r AS (
+  SELECT {_COHORT}, {sql.cents('lifetime_revenue')} AS v,
+         row_number() OVER (PARTITION BY {_COHORT} ORDER BY lifetime_revenue) - 1 AS rn,
+         count(*) OVER (PARTITION BY {_COHORT}) AS n
+  FROM d
+),
+q AS (
+  SELECT {_COHORT}, {_pct_sql(25)} AS revenue_p25, {_pct_sql(50)} AS revenue_median,
+         {_pct_sql(75)} AS revenue_p75, {_pct_sql(90)} AS revenue_p90
+  FROM r GROUP BY {_COHORT}, n
+)
+SELECT a.customer_segment, a.value_tier, a.activity_status, a.acquisition_channel,
+       customer_count, total_orders, completed_orders, cancelled_orders,
+       CAST(CASE WHEN total_orders > 0 THEN {sql.rdiv('100 * completed_orders', 'total_orders', 2)} ELSE 0 END AS DECIMAL(18,2))
+           AS order_completion_rate_pct,
+       CAST(CASE WHEN total_orders > 0 THEN {sql.rdiv('100 * cancelled_orders', 'total_orders', 2)} ELSE 0 END AS DECIMAL(18,2))
+           AS order_cancellation_rate_pct,
+       total_revenue,
+       CAST({sql.rdiv('rev_c', '100 * n_rows', 2)} AS DECIMAL(18,2)) AS avg_customer_lifetime_value,
+       CAST({sql.rdiv('aov_u', '1000000 * n_rows', 2)} AS DECIMAL(18,2)) AS avg_order_value,
+       revenue_p25, revenue_median, revenue_p75, revenue_p90,
+       CAST(CASE WHEN ten_n > 0 THEN {sql.rdiv('ten_s', 'ten_n', 0)} END AS DECIMAL(18,0)) AS avg_tenure_days,
+       CAST(CASE WHEN ds_n > 0 THEN {sql.rdiv('ds_s', 'ds_n', 0)} END AS DECIMAL(18,0)) AS avg_days_since_last_order,
+       CAST(CASE WHEN age_n > 0 THEN {sql.rdiv('age_s', 'age_n', 1)} END AS DECIMAL(18,1)) AS avg_customer_age,
+       total_orders_with_discount, total_discount_amount,
+       CAST({sql.rdiv('disc_c', '100 * n_rows', 2)} AS DECIMAL(18,2)) AS avg_discount_per_customer,
+       CAST(CASE WHEN total_orders > 0 THEN {sql.rdiv('100 * total_orders_with_discount', 'total_orders', 2)} ELSE 0 END
+            AS DECIMAL(18,2)) AS discount_usage_rate_pct,
+       CAST({sql.rdiv('100 * n_purchased', 'n_rows', 2)} AS DECIMAL(18,2)) AS pct_customers_purchased,
+       CAST({sql.rdiv('100 * n_cancel', 'n_rows', 2)} AS DECIMAL(18,2)) AS pct_customers_with_cancellation,
+       CAST({sql.rdiv('100 * n_disc', 'n_rows', 2)} AS DECIMAL(18,2)) AS pct_customers_using_discounts,
+       last_updated_at
+FROM a JOIN q ON {_COHORT_JOIN}
+"""
+
+FCT_ORDERS_SQL = f"""
+WITH {_STAGED},
+b AS (SELECT order_id, count(DISTINCT product_id) AS up, sum(quantity) AS tq FROM li GROUP BY order_id)
+SELECT o.order_id, o.customer_id, o.order_date, o.order_status, o.total_amount, o.shipping_cost, o.tax_amount,
+       o.discount_amount, o.subtotal_amount, o.payment_method, o.shipping_address, o.order_year, o.order_month,
+       o.order_quarter, o.order_year_month, o.order_day_of_week, o.is_completed, o.is_cancelled, o.has_discount,
+       o.created_at AS order_created_at, c.first_name AS customer_first_name, c.last_name AS customer_last_name,
+       c.acquisition_channel AS customer_acquisition_channel,
+       coalesce(b.up, 0) AS unique_products_count, coalesce(b.tq, 0) AS total_items_quantity,
+       CAST(CASE WHEN o.total_amount > 0 THEN {sql.rdiv('100 * ' + sql.cents('o.discount_amount'), sql.cents('o.total_amount'), 2)}
+            ELSE 0 END AS DECIMAL(18,2)) AS discount_percentage,
+       CAST(o.total_amount - o.discount_amount AS DECIMAL(18,2)) AS net_revenue,
+       CAST(CASE WHEN coalesce(b.tq, 0) > 0 THEN {sql.rdiv(sql.cents('o.subtotal_amount'), '100 * b.tq', 2)} ELSE 0 END
+            AS DECIMAL(18,2)) AS avg_item_value,
+       o.total_amount >= 100 AS is_large_order, coalesce(b.up, 0) >= 5 AS is_multi_product_order,
+       c.customer_age AS customer_age_at_order, c.days_since_signup AS customer_tenure_at_order, o.loaded_at
+FROM o LEFT JOIN c ON o.customer_id = c.customer_id LEFT JOIN b ON o.order_id = b.order_id
+"""
+
+_FCT_LINES = f"""
+SELECT li.order_item_id, li.order_id, li.product_id, o.customer_id, p.product_name, p.product_category,
+       p.product_subcategory, p.brand, c.first_name AS customer_first_name, c.last_name AS customer_last_name,
+       c.acquisition_channel AS customer_acquisition_channel, o.order_date, o.order_status, o.order_year,
+       o.order_month, o.order_quarter, li.quantity, li.unit_price, li.line_total, li.discount_applied,
+       li.line_total_after_discount, li.discount_percentage,
+       CAST(li.quantity * p.cost AS DECIMAL(18,2)) AS estimated_cost,
+       CAST(li.line_total_after_discount - li.quantity * p.cost AS DECIMAL(18,2)) AS estimated_profit,
+       CAST(CASE WHEN li.line_total_after_discount > 0
+                 THEN {sql.rdiv('100 * ' + sql.cents('li.line_total_after_discount - li.quantity * p.cost'),
+                                sql.cents('li.line_total_after_discount'), 2)}
+                 ELSE 0 END AS DECIMAL(18,2)) AS estimated_profit_margin_pct,
+       CAST(li.unit_price - p.price AS DECIMAL(18,2)) AS price_difference_from_current,
+       CASE WHEN li.unit_price > p.price THEN 'higher_than_current'
+            WHEN li.unit_price < p.price THEN 'lower_than_current' ELSE 'same_as_current' END AS price_vs_current,
+       o.is_completed, o.is_cancelled, li.has_discount, li.quantity >= 3 AS is_bulk_purchase,
+       li.line_total_after_discount >= 100 AS is_high_value_line, li.created_at AS line_item_created_at, li.loaded_at
+FROM li JOIN o ON li.order_id = o.order_id JOIN p ON li.product_id = p.product_id
+LEFT JOIN c ON o.customer_id = c.customer_id
+"""
+
+FCT_ORDER_ITEMS_SQL = f"WITH {_STAGED}\n{_FCT_LINES}"
+
+
+def _mean_sql(col: str, places: int) -> str:
+    return f"CAST(CASE WHEN count({col}) > 0 THEN {sql.rdiv(f'sum({sql.cents(col)})', f'100 * count({col})', places)} END AS DECIMAL(18,{places}))"
+
+
+RPT_PRODUCT_PERFORMANCE_SQL = f"""
+WITH {_STAGED}, f AS ({_FCT_LINES}),
+s AS (
+  SELECT product_id, count(*) AS lines, count(DISTINCT order_id) AS oc, count(DISTINCT customer_id) AS uc,
+         count(DISTINCT CASE WHEN has_discount THEN order_item_id END) AS dli,
+         sum(quantity) AS units, CAST(sum(line_total) AS DECIMAL(18,2)) AS gross,
+         CAST(sum(discount_applied) AS DECIMAL(18,2)) AS disc, CAST(sum(line_total_after_discount) AS DECIMAL(18,2)) AS net,
+         CAST(sum(estimated_cost) AS DECIMAL(18,2)) AS ecost, CAST(sum(estimated_profit) AS DECIMAL(18,2)) AS eprofit,
+         {_mean_sql('unit_price', 2)} AS asp, {_mean_sql('line_total_after_discount', 2)} AS alv,
+         CAST({sql.rdiv('sum(quantity)', 'count(quantity)', 2)} AS DECIMAL(18,2)) AS aq,
+         {_mean_sql('estimated_profit_margin_pct', 2)} AS apm, {_mean_sql('discount_percentage', 2)} AS adp,
+         sum(estimated_profit_margin_pct) AS m_sum, count(estimated_profit_margin_pct) AS m_n,
+         count_if(has_discount) AS dl, count_if(is_bulk_purchase) AS bulk, max(loaded_at) AS lu
+  FROM f WHERE is_completed GROUP BY product_id
+)
+SELECT p.product_id, p.product_name, p.product_category, p.product_subcategory, p.brand, p.price_category,
+       p.price AS current_price, p.cost AS current_cost, p.profit_margin_pct AS current_profit_margin_pct,
+       coalesce(oc, 0) AS orders_containing_product, coalesce(uc, 0) AS unique_customers,
+       units AS total_units_sold, gross AS gross_revenue, disc AS total_discounts_given, net AS net_revenue,
+       ecost AS total_estimated_cost, eprofit AS total_estimated_profit, asp AS avg_selling_price,
+       alv AS avg_line_value, aq AS avg_quantity_per_order, apm AS avg_profit_margin_pct,
+       coalesce(dli, 0) AS discounted_line_items, adp AS avg_discount_percentage,
+       CAST(CASE WHEN coalesce(lines, 0) > 0 THEN {sql.rdiv('100 * dl', 'lines', 2)} ELSE 0 END AS DECIMAL(18,2))
+           AS pct_sales_with_discount,
+       CASE WHEN net >= 10000 THEN 'top_performer' WHEN net >= 5000 THEN 'strong_performer'
+            WHEN net >= 1000 THEN 'moderate_performer' ELSE 'low_performer' END AS performance_tier,
+       CASE WHEN m_n > 0 AND m_sum >= 40 * m_n THEN 'high_margin'
+            WHEN m_n > 0 AND m_sum >= 20 * m_n THEN 'medium_margin' ELSE 'low_margin' END AS margin_tier,
+       coalesce(bulk, 0) > 0 AS has_bulk_purchases, lu AS last_updated_at
+FROM p LEFT JOIN s ON p.product_id = s.product_id
+"""

@@ -7,7 +7,7 @@ columns.  Derived columns are computed from the *raw* inputs in the same
 ``select`` (a flag that reads ``order_status`` sees the raw text, not the
 cleaned one), which is why ``withColumn`` chains are avoided here.
 
-Each model also has a ``*_rejects`` twin returning the rows its filter drops,
+``rejected_rows`` returns, per raw table, the rows its staging filter drops
 with the first rule each breaks; kept plus rejected rows equal the raw rows.
 """
 
@@ -36,6 +36,7 @@ from bazaar.functions import (
     year_month,
     years_between,
 )
+from bazaar.plans import sqltext as sql
 
 AS_OF = "2025-01-01"
 RUN_TS = "2025-01-01 00:00:00"
@@ -359,3 +360,121 @@ __all__ = [
     "stg_orders",
     "stg_products",
 ]
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_STATUS_LIST = ", ".join(f"'{s}'" for s in ORDER_STATUSES)
+_TYPE_LIST = ", ".join(f"'{s}'" for s in CAMPAIGN_TYPES)
+
+STG_CUSTOMERS_SQL = f"""
+SELECT customer_id,
+       {sql.title_case(sql.trim_spaces('first_name'))} AS first_name,
+       {sql.title_case(sql.trim_spaces('last_name'))} AS last_name,
+       lower(trim(email, ' ')) AS email,
+       regexp_replace(phone, '[^0-9]', '', 'g') AS phone_clean,
+       date_of_birth,
+       CAST(2025 - year(date_of_birth) AS INTEGER) AS customer_age,
+       created_at, updated_at,
+       CAST(DATE '2025-01-01' - CAST(created_at AS DATE) AS INTEGER) AS days_since_signup,
+       CAST(coalesce(customer_lifetime_value, 0) AS DECIMAL(18,2)) AS customer_lifetime_value,
+       lower(acquisition_channel) AS acquisition_channel,
+       TIMESTAMP '2025-01-01 00:00:00' AS loaded_at
+FROM raw_customers
+WHERE customer_id IS NOT NULL AND email IS NOT NULL AND created_at IS NOT NULL
+"""
+
+STG_ORDERS_SQL = f"""
+SELECT order_id, customer_id, CAST(order_date AS DATE) AS order_date,
+       lower(trim(order_status, ' ')) AS order_status,
+       CAST(coalesce(total_amount, 0) AS DECIMAL(18,2)) AS total_amount,
+       CAST(coalesce(shipping_cost, 0) AS DECIMAL(18,2)) AS shipping_cost,
+       CAST(coalesce(tax_amount, 0) AS DECIMAL(18,2)) AS tax_amount,
+       CAST(coalesce(discount_amount, 0) AS DECIMAL(18,2)) AS discount_amount,
+       CAST(coalesce(total_amount, 0) - coalesce(shipping_cost, 0) - coalesce(tax_amount, 0)
+            + coalesce(discount_amount, 0) AS DECIMAL(18,2)) AS subtotal_amount,
+       lower(trim(payment_method, ' ')) AS payment_method,
+       trim(shipping_address, ' ') AS shipping_address,
+       CAST(year(order_date) AS INTEGER) AS order_year,
+       CAST(month(order_date) AS INTEGER) AS order_month,
+       CAST(quarter(order_date) AS INTEGER) AS order_quarter,
+       strftime(order_date, '%Y-%m') AS order_year_month,
+       strftime(order_date, '%a') AS order_day_of_week,
+       coalesce(order_status IN ('delivered', 'completed'), false) AS is_completed,
+       coalesce(order_status = 'cancelled', false) AS is_cancelled,
+       coalesce(discount_amount > 0, false) AS has_discount,
+       created_at,
+       TIMESTAMP '2025-01-01 00:00:00' AS loaded_at
+FROM raw_orders
+WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL AND created_at IS NOT NULL
+  AND coalesce(total_amount, 0) >= 0
+  AND lower(trim(order_status, ' ')) IN ({_STATUS_LIST})
+"""
+
+_BASE_CENTS = sql.cents("coalesce(line_total, quantity * unit_price)")
+STG_ORDER_ITEMS_SQL = f"""
+SELECT order_item_id, order_id, product_id, quantity,
+       CAST(coalesce(unit_price, 0) AS DECIMAL(18,2)) AS unit_price,
+       CAST(coalesce(line_total, 0) AS DECIMAL(18,2)) AS line_total,
+       CAST(coalesce(discount_applied, 0) AS DECIMAL(18,2)) AS discount_applied,
+       CAST(quantity * coalesce(unit_price, 0) AS DECIMAL(18,2)) AS calculated_line_total,
+       CAST(coalesce(line_total, quantity * unit_price) - coalesce(discount_applied, 0) AS DECIMAL(18,2))
+           AS line_total_after_discount,
+       CAST(CASE WHEN coalesce(line_total, quantity * unit_price) > 0
+                 THEN {sql.rdiv('100 * ' + sql.cents('coalesce(discount_applied, 0)'), _BASE_CENTS, 2)}
+                 ELSE 0 END AS DECIMAL(18,2)) AS discount_percentage,
+       coalesce(discount_applied > 0, false) AS has_discount,
+       created_at,
+       TIMESTAMP '2025-01-01 00:00:00' AS loaded_at
+FROM raw_order_items
+WHERE order_item_id IS NOT NULL AND order_id IS NOT NULL AND product_id IS NOT NULL AND quantity > 0
+  AND coalesce(unit_price, 0) >= 0 AND coalesce(line_total, 0) >= 0
+"""
+
+STG_PRODUCTS_SQL = f"""
+SELECT product_id,
+       {sql.title_case(sql.trim_spaces('product_name'))} AS product_name,
+       lower(replace(product_category, ' ', '_')) AS product_category,
+       lower(replace(product_subcategory, ' ', '_')) AS product_subcategory,
+       {sql.title_case(sql.trim_spaces('brand'))} AS brand,
+       CAST(price AS DECIMAL(18,2)) AS price,
+       CAST(cost AS DECIMAL(18,2)) AS cost,
+       CAST(price - cost AS DECIMAL(18,2)) AS profit_amount,
+       CAST({sql.rdiv('100 * ' + sql.cents('price - cost'), sql.cents('price'), 2)} AS DECIMAL(18,2)) AS profit_margin_pct,
+       CASE WHEN price < 50 THEN 'budget' WHEN price <= 150 THEN 'mid_range' ELSE 'premium' END AS price_category,
+       sku, is_active,
+       CAST(DATE '2025-01-01' - CAST(created_at AS DATE) AS INTEGER) AS days_since_created,
+       created_at, updated_at,
+       TIMESTAMP '2025-01-01 00:00:00' AS loaded_at
+FROM raw_products
+WHERE product_id IS NOT NULL AND cost IS NOT NULL AND price > 0 AND is_active
+"""
+
+STG_MARKETING_CAMPAIGNS_SQL = f"""
+WITH c AS (
+  SELECT *, coalesce(budget, 0) AS b, coalesce(spend, 0) AS s,
+         coalesce(impressions, 0) AS im, coalesce(clicks, 0) AS cl, coalesce(conversions, 0) AS cv
+  FROM marketing_campaigns
+  WHERE campaign_id IS NOT NULL AND campaign_name IS NOT NULL AND start_date IS NOT NULL AND end_date IS NOT NULL
+    AND start_date <= end_date AND lower(trim(campaign_type, ' ')) IN ({_TYPE_LIST})
+)
+SELECT campaign_id, trim(campaign_name, ' ') AS campaign_name, lower(trim(campaign_type, ' ')) AS campaign_type,
+       start_date, end_date, CAST(end_date - start_date AS INTEGER) AS campaign_duration_days,
+       CAST(b AS DECIMAL(18,2)) AS budget, CAST(s AS DECIMAL(18,2)) AS spend,
+       CAST(CASE WHEN b > 0 THEN {sql.rdiv('100 * ' + sql.cents('s'), sql.cents('b'), 2)} ELSE 0 END AS DECIMAL(18,2))
+           AS budget_utilization_pct,
+       im AS impressions, cl AS clicks, cv AS conversions,
+       CAST(CASE WHEN im > 0 THEN {sql.rdiv('100 * cl', 'im', 4)} ELSE 0 END AS DOUBLE) AS ctr_percentage,
+       CAST(CASE WHEN cl > 0 THEN {sql.rdiv('100 * cv', 'cl', 4)} ELSE 0 END AS DOUBLE) AS conversion_rate_percentage,
+       CAST(CASE WHEN cl > 0 THEN {sql.rdiv(sql.cents('s'), '100 * cl', 2)} ELSE 0 END AS DECIMAL(18,2)) AS cost_per_click,
+       CAST(CASE WHEN cv > 0 THEN {sql.rdiv(sql.cents('s'), '100 * cv', 2)} ELSE 0 END AS DECIMAL(18,2))
+           AS cost_per_acquisition,
+       CASE WHEN DATE '2025-01-01' < start_date THEN 'upcoming'
+            WHEN DATE '2025-01-01' BETWEEN start_date AND end_date THEN 'active'
+            ELSE 'completed' END AS campaign_status,
+       coalesce(spend > budget, false) AS is_over_budget,
+       cv > 0 AS has_conversions,
+       created_at,
+       TIMESTAMP '2025-01-01 00:00:00' AS loaded_at
+FROM c
+"""
