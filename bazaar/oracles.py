@@ -2,7 +2,7 @@
 the tests to cross-check the Spark plans on the same tables.  Each statement
 lives beside the code of its model; this module only collects them."""
 
-from bazaar.plans import gold, silver
+from bazaar.plans import gold, inventory, silver
 
 ORACLE_SQL: dict[str, str] = {
     "stg_customers": silver.STG_CUSTOMERS_SQL,
@@ -15,4 +15,26 @@ ORACLE_SQL: dict[str, str] = {
     "fct_orders": gold.FCT_ORDERS_SQL,
     "fct_order_items": gold.FCT_ORDER_ITEMS_SQL,
     "rpt_product_performance": gold.RPT_PRODUCT_PERFORMANCE_SQL,
+    "stg_suppliers": inventory.STG_SUPPLIERS_SQL,
+    "stg_product_suppliers": inventory.STG_PRODUCT_SUPPLIERS_SQL,
+    "dim_suppliers": inventory.DIM_SUPPLIERS_SQL,
+    "stg_inventory_transactions": inventory.STG_INVENTORY_TRANSACTIONS_SQL,
+    "fct_inventory_movements": inventory.FCT_INVENTORY_MOVEMENTS_SQL,
+    "weekly_inventory_snapshots": inventory.WEEKLY_INVENTORY_SNAPSHOTS_SQL,
+    "dim_inventory_history": inventory.DIM_INVENTORY_HISTORY_SQL,
+    "point_in_time_inventory": inventory.POINT_IN_TIME_INVENTORY_SQL,
+    "sales_velocity": inventory.SALES_VELOCITY_SQL,
+    "stg_inventory_snapshots": inventory.STG_INVENTORY_SNAPSHOTS_SQL,
+    "rpt_inventory_health": inventory.RPT_INVENTORY_HEALTH_SQL,
+    "low_stock_alert": inventory.LOW_STOCK_ALERT_SQL,
+    "abc_analysis": inventory.ABC_ANALYSIS_SQL,
+    "rpt_supplier_performance": inventory.RPT_SUPPLIER_PERFORMANCE_SQL,
+    "rpt_inventory_anomalies": inventory.RPT_INVENTORY_ANOMALIES_SQL,
+    "inventory_rule_anomalies": inventory.INVENTORY_RULE_ANOMALIES_SQL,
+    "economic_order_quantity": inventory.ECONOMIC_ORDER_QUANTITY_SQL,
+    "inventory_turnover": inventory.INVENTORY_TURNOVER_SQL,
+    "seasonality": inventory.SEASONALITY_SQL,
+    "moving_average_forecast": inventory.MOVING_AVERAGE_FORECAST_SQL,
+    "single_supplier_risk": inventory.SINGLE_SUPPLIER_RISK_SQL,
+    "check_single_primary_supplier": inventory.CHECK_SINGLE_PRIMARY_SUPPLIER_SQL,
 }

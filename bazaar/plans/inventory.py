@@ -31,6 +31,8 @@ from bazaar.functions import (
 )
 from bazaar.operators.scan import position_in_group, running_total
 from bazaar.operators.stats import value_bucket
+from bazaar.plans import silver
+from bazaar.plans import sqltext as sql
 from bazaar.plans.silver import AS_OF, Date
 
 OPEN_END = dt.date(9999, 12, 31)
@@ -765,3 +767,363 @@ __all__ = [
     "weekly_inventory_snapshots",
     "with_recency_rank",
 ]
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+STG_SUPPLIERS_SQL = """
+SELECT supplier_id, trim(supplier_name, ' ') AS supplier_name, lower(trim(contact_email, ' ')) AS contact_email,
+       trim(country, ' ') AS country, lead_time_days,
+       CASE WHEN lead_time_days <= 7 THEN 'fast' WHEN lead_time_days <= 14 THEN 'medium' ELSE 'slow' END
+           AS lead_time_category,
+       reliability_score, payment_terms_days, is_preferred, contract_start_date, contract_end_date,
+       coalesce(contract_start_date <= DATE '2025-01-01'
+                AND (contract_end_date IS NULL OR contract_end_date >= DATE '2025-01-01'), false) AS is_active_contract,
+       CAST(contract_end_date - DATE '2025-01-01' AS INTEGER) AS contract_days_remaining
+FROM suppliers
+WHERE reliability_score IS NULL OR reliability_score BETWEEN 0 AND 1
+"""
+
+STG_PRODUCT_SUPPLIERS_SQL = f"""
+WITH p AS ({silver.STG_PRODUCTS_SQL}), s AS ({STG_SUPPLIERS_SQL})
+SELECT ps.product_supplier_id, ps.product_id, ps.supplier_id, ps.unit_cost, ps.minimum_order_quantity,
+       ps.is_primary_supplier, ps.effective_date, p.price AS product_price,
+       CAST(p.price - ps.unit_cost AS DECIMAL(18,2)) AS cost_variance_from_retail,
+       CAST(CASE WHEN ps.unit_cost IS NOT NULL AND p.price <> 0
+                 THEN {sql.rdiv('100 * ' + sql.cents('p.price - ps.unit_cost'), sql.cents('p.price'), 2)} END
+            AS DECIMAL(18,2)) AS margin_percentage,
+       coalesce(ps.unit_cost > p.price, false) AS is_cost_above_retail
+FROM product_suppliers ps JOIN p ON ps.product_id = p.product_id
+WHERE ps.supplier_id IN (SELECT supplier_id FROM s)
+"""
+
+_LINKS = f"""
+p AS ({silver.STG_PRODUCTS_SQL}),
+s AS ({STG_SUPPLIERS_SQL}),
+links AS ({STG_PRODUCT_SUPPLIERS_SQL}),
+prim AS (
+  SELECT x.product_id, x.supplier_id, s.supplier_name, s.lead_time_days
+  FROM (SELECT product_id, supplier_id,
+               row_number() OVER (PARTITION BY product_id ORDER BY product_supplier_id) AS rk
+        FROM links WHERE is_primary_supplier) x
+  JOIN s ON x.supplier_id = s.supplier_id
+  WHERE x.rk = 1
+)
+"""
+
+DIM_SUPPLIERS_SQL = f"""
+WITH {_LINKS},
+a AS (SELECT supplier_id, count(DISTINCT product_id) AS n, sum({sql.cents('margin_percentage')}) AS m_c,
+             count(margin_percentage) AS m_n
+      FROM links GROUP BY supplier_id)
+SELECT s.*, coalesce(a.n, 0) AS total_products_supplied,
+       CAST(CASE WHEN a.m_n > 0 THEN {sql.rdiv('a.m_c', '100 * a.m_n', 2)} END AS DECIMAL(18,2)) AS avg_margin_percentage,
+       CAST(DATE '2025-01-01' - s.contract_start_date AS INTEGER) AS days_as_supplier,
+       CASE WHEN coalesce(s.is_preferred AND s.reliability_score > 0.9, false) THEN 'platinum'
+            WHEN coalesce(s.is_preferred, false) OR coalesce(s.reliability_score > 0.85, false) THEN 'gold'
+            ELSE 'silver' END AS supplier_tier
+FROM s LEFT JOIN a ON s.supplier_id = a.supplier_id
+"""
+
+_LEDGER = """
+ledger AS (
+  SELECT transaction_id, product_id, tt AS transaction_type, sq AS quantity, unit_cost,
+         CAST(sq * unit_cost AS DECIMAL(18,2)) AS transaction_value,
+         coalesce(tt IN ('restock', 'return'), false) AS is_inbound, transaction_date, reference_id,
+         CASE WHEN regexp_matches(trim(reference_id, ' '), '^(?i)ORD-[0-9]+$')
+              THEN TRY_CAST(regexp_extract(trim(reference_id, ' '), '^(?i)ORD-([0-9]+)$', 1) AS BIGINT) END
+             AS order_number,
+         notes, ingested_at
+  FROM (SELECT *, CASE WHEN tt IN ('restock', 'return') THEN abs(quantity)
+                       WHEN tt IN ('sale', 'damaged') THEN -abs(quantity) ELSE quantity END AS sq
+        FROM (SELECT *, lower(trim(transaction_type, ' ')) AS tt FROM inventory_transactions))
+)
+"""
+
+STG_INVENTORY_TRANSACTIONS_SQL = f"""
+WITH {_LEDGER}
+SELECT *, sum(coalesce(quantity, 0)) OVER (
+           PARTITION BY product_id ORDER BY transaction_date NULLS LAST, transaction_id, ingested_at
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_inventory_balance
+FROM ledger
+"""
+
+_MOVES = """
+moves AS (
+  SELECT l.transaction_id, l.product_id, p.product_name, l.transaction_type, l.quantity, l.unit_cost,
+         l.transaction_value, l.transaction_value AS inventory_value_change, l.is_inbound, l.transaction_date,
+         l.order_number,
+         CASE WHEN l.transaction_type = 'restock' THEN prim.supplier_id END AS supplier_id,
+         CASE WHEN l.transaction_type = 'restock' THEN prim.supplier_name END AS supplier_name,
+         l.ingested_at
+  FROM ledger l LEFT JOIN p ON l.product_id = p.product_id LEFT JOIN prim ON l.product_id = prim.product_id
+)
+"""
+
+FCT_INVENTORY_MOVEMENTS_SQL = f"""
+WITH {_LINKS}, {_LEDGER}, {_MOVES}
+SELECT transaction_id, product_id, product_name, transaction_type, quantity, unit_cost, transaction_value,
+       inventory_value_change, is_inbound, transaction_date, order_number, supplier_id, supplier_name,
+       CAST(row_number() OVER (PARTITION BY product_id
+                               ORDER BY transaction_date DESC NULLS LAST, transaction_id DESC, ingested_at DESC)
+            AS INTEGER) AS transaction_recency_rank
+FROM moves
+"""
+
+WEEKLY_INVENTORY_SNAPSHOTS_SQL = f"""
+WITH {_LEDGER},
+w AS (SELECT product_id, CAST(date_trunc('week', transaction_date) AS DATE) AS week_start,
+             sum(coalesce(quantity, 0)) AS mv
+      FROM ledger WHERE product_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY ALL),
+cal AS (SELECT product_id, CAST(unnest(generate_series(min(week_start), DATE '2024-12-30', INTERVAL 7 DAY)) AS DATE)
+               AS week_start
+        FROM w GROUP BY product_id HAVING min(week_start) <= DATE '2024-12-30')
+SELECT cal.product_id, cal.week_start, coalesce(w.mv, 0) AS week_movement,
+       sum(coalesce(w.mv, 0)) OVER (PARTITION BY cal.product_id ORDER BY cal.week_start) AS closing_quantity
+FROM cal LEFT JOIN w ON cal.product_id = w.product_id AND cal.week_start = w.week_start
+"""
+
+DIM_INVENTORY_HISTORY_SQL = """
+WITH h AS (
+  SELECT s.*, (SELECT min(s2.snapshot_date) FROM inventory_snapshots s2
+               WHERE s2.product_id = s.product_id AND s2.snapshot_date > s.snapshot_date) AS nxt
+  FROM inventory_snapshots s
+)
+SELECT md5(CAST(product_id AS VARCHAR) || '-' || strftime(snapshot_date, '%Y-%m-%d')) AS inventory_sk,
+       product_id, snapshot_date, quantity_on_hand, quantity_reserved, quantity_available, reorder_point,
+       reorder_quantity, snapshot_date AS valid_from,
+       coalesce(CAST(nxt - INTERVAL 1 DAY AS DATE), DATE '9999-12-31') AS valid_to, nxt IS NULL AS is_current
+FROM h
+"""
+
+POINT_IN_TIME_INVENTORY_SQL = f"""
+WITH hist AS ({DIM_INVENTORY_HISTORY_SQL})
+SELECT DATE '2024-10-15' AS probe_date, product_id, snapshot_date, quantity_on_hand, quantity_reserved,
+       quantity_available, reorder_point
+FROM hist WHERE valid_from <= DATE '2024-10-15' AND DATE '2024-10-15' <= valid_to
+"""
+
+_VELOCITY = f"""
+li AS ({silver.STG_ORDER_ITEMS_SQL}),
+o AS ({silver.STG_ORDERS_SQL}),
+od AS (SELECT order_id, min(order_date) AS order_date FROM o GROUP BY order_id),
+vel AS (
+  SELECT li.product_id, sum(li.quantity) AS total_sold, count(DISTINCT od.order_date) AS days_with_sales,
+         sum(li.quantity) / 30.0 AS avg_daily_units
+  FROM li JOIN od ON li.order_id = od.order_id
+  WHERE li.product_id IN (SELECT product_id FROM p)
+    AND od.order_date BETWEEN DATE '2024-12-02' AND DATE '2025-01-01'
+  GROUP BY li.product_id
+)
+"""
+
+SALES_VELOCITY_SQL = f"""
+WITH p AS ({silver.STG_PRODUCTS_SQL}), {_VELOCITY}
+SELECT * FROM vel
+"""
+
+STG_INVENTORY_SNAPSHOTS_SQL = f"""
+WITH p AS ({silver.STG_PRODUCTS_SQL}), {_VELOCITY},
+x AS (
+  SELECT s.*, vel.total_sold,
+         lag(s.quantity_on_hand) OVER (PARTITION BY s.product_id ORDER BY s.snapshot_date, s.snapshot_id) AS prev
+  FROM inventory_snapshots s LEFT JOIN vel ON s.product_id = vel.product_id
+)
+SELECT snapshot_id, product_id, snapshot_date, quantity_on_hand, quantity_reserved, quantity_available,
+       reorder_point, reorder_quantity,
+       CAST(CASE WHEN total_sold > 0 THEN {sql.rdiv('30 * quantity_available', 'total_sold', 1)} END AS DECIMAL(18,1))
+           AS days_of_supply,
+       quantity_available < reorder_point AS is_below_reorder_point,
+       quantity_available = 0 AS is_stockout,
+       quantity_on_hand - prev AS wow_quantity_change,
+       CAST(CASE WHEN prev <> 0 THEN {sql.rdiv('100 * (quantity_on_hand - prev)', 'prev', 2)} END AS DECIMAL(18,2))
+           AS wow_change_percentage,
+       CASE WHEN quantity_available = 0 THEN 'critical' WHEN quantity_available < reorder_point THEN 'low'
+            WHEN quantity_available > 3 * reorder_point THEN 'overstocked' ELSE 'healthy' END AS inventory_health
+FROM x
+"""
+
+_HEALTH = f"""
+hist AS ({DIM_INVENTORY_HISTORY_SQL}),
+health AS (
+  SELECT h.product_id, p.product_name, h.snapshot_date, h.quantity_on_hand, h.quantity_available, h.reorder_point,
+         CAST(coalesce(vel.avg_daily_units, 0) AS DOUBLE) AS avg_daily_units,
+         CAST(CASE WHEN vel.total_sold > 0 THEN {sql.rdiv('30 * h.quantity_available', 'vel.total_sold', 1)} END
+              AS DECIMAL(18,1)) AS days_of_supply,
+         prim.supplier_id, prim.lead_time_days, h.reorder_quantity, p.cost
+  FROM hist h JOIN p ON h.product_id = p.product_id
+  LEFT JOIN vel ON h.product_id = vel.product_id LEFT JOIN prim ON h.product_id = prim.product_id
+  WHERE h.is_current
+),
+report AS (
+  SELECT product_id, product_name, snapshot_date, quantity_on_hand, quantity_available, reorder_point,
+         avg_daily_units, days_of_supply, supplier_id, lead_time_days,
+         CASE WHEN quantity_available = 0 THEN 1.0 WHEN avg_daily_units = 0 THEN 0.0
+              WHEN lead_time_days IS NULL OR lead_time_days <= 0 THEN NULL
+              ELSE greatest(0.0, least(1.0, 1 - CAST(days_of_supply AS DOUBLE) / lead_time_days)) END
+             AS stockout_risk_score,
+         CAST(CASE WHEN quantity_available < reorder_point THEN quantity_on_hand * cost ELSE 0 END AS DECIMAL(18,2))
+             AS value_at_risk,
+         CASE WHEN quantity_available < reorder_point THEN reorder_quantity ELSE 0 END AS recommended_reorder_quantity,
+         cost
+  FROM health
+)
+"""
+
+RPT_INVENTORY_HEALTH_SQL = f"""
+WITH {_LINKS}, {_VELOCITY}, {_HEALTH}
+SELECT * EXCLUDE (cost) FROM report
+"""
+
+LOW_STOCK_ALERT_SQL = f"""
+WITH {_LINKS}, {_VELOCITY}, {_HEALTH}
+SELECT product_id, product_name, days_of_supply, quantity_available, stockout_risk_score, recommended_reorder_quantity
+FROM report WHERE days_of_supply < 7
+"""
+
+ABC_ANALYSIS_SQL = f"""
+WITH {_LINKS}, {_VELOCITY}, {_HEALTH},
+v AS (SELECT product_id, CAST(coalesce(quantity_on_hand, 0) * cost AS DECIMAL(18,2)) AS inventory_value FROM report),
+c AS (SELECT *, coalesce(sum(inventory_value) OVER (ORDER BY inventory_value DESC, product_id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+             sum(inventory_value) OVER () AS total
+      FROM v)
+SELECT product_id, inventory_value,
+       CASE WHEN total <> 0 THEN CAST(before AS DOUBLE) / CAST(total AS DOUBLE) ELSE 0.0 END AS share_before,
+       CASE WHEN total <> 0 AND before * 5 < total THEN 'A' WHEN total <> 0 AND before * 2 < total THEN 'B' ELSE 'C' END
+           AS abc_class
+FROM c
+"""
+
+RPT_SUPPLIER_PERFORMANCE_SQL = f"""
+WITH {_LINKS}, {_LEDGER}, {_MOVES},
+a AS (SELECT supplier_id, count(DISTINCT product_id) AS n, sum({sql.cents('margin_percentage')}) AS m_c,
+             count(margin_percentage) AS m_n FROM links GROUP BY supplier_id),
+r AS (SELECT supplier_id, sum(transaction_value) AS v FROM moves
+      WHERE transaction_type = 'restock' AND supplier_id IS NOT NULL GROUP BY supplier_id),
+so AS (SELECT l.supplier_id, count(*) AS so
+       FROM (SELECT DISTINCT supplier_id, product_id FROM links) l
+       JOIN inventory_snapshots sn ON l.product_id = sn.product_id WHERE sn.quantity_available = 0
+       GROUP BY l.supplier_id),
+base AS (
+  SELECT s.supplier_id, s.supplier_name, coalesce(a.n, 0) AS total_products_supplied,
+         CAST(coalesce(r.v, 0) AS DECIMAL(18,2)) AS total_inventory_value,
+         CAST(CASE WHEN a.m_n > 0 THEN {sql.rdiv('a.m_c', '100 * a.m_n', 2)} END AS DECIMAL(18,2)) AS avg_margin_percentage,
+         coalesce(so.so, 0) AS stockout_count, s.reliability_score
+  FROM s LEFT JOIN a ON s.supplier_id = a.supplier_id LEFT JOIN r ON s.supplier_id = r.supplier_id
+  LEFT JOIN so ON s.supplier_id = so.supplier_id
+),
+g AS (SELECT *, sum({sql.cents('avg_margin_percentage')}) OVER () AS g_c, count(avg_margin_percentage) OVER () AS g_n
+      FROM base)
+SELECT supplier_id, supplier_name, total_products_supplied, total_inventory_value, avg_margin_percentage,
+       stockout_count, reliability_score,
+       CAST(rank() OVER (ORDER BY total_inventory_value DESC) AS INTEGER) AS value_rank,
+       CAST(CASE WHEN avg_margin_percentage IS NOT NULL
+                 THEN {sql.rdiv(sql.cents('avg_margin_percentage') + ' * g_n - g_c', '100 * g_n', 2)} END
+            AS DECIMAL(18,2)) AS margin_vs_average
+FROM g
+"""
+
+RPT_INVENTORY_ANOMALIES_SQL = f"""
+WITH {_LEDGER},
+r AS (SELECT *, CAST(abs(quantity) AS DOUBLE) AS sz FROM ledger WHERE product_id IS NOT NULL AND quantity IS NOT NULL),
+st AS (SELECT product_id, avg(sz) AS a, stddev_samp(sz) AS sd FROM r GROUP BY product_id)
+SELECT r.transaction_id, r.product_id, r.transaction_type, r.quantity, r.transaction_date,
+       st.a AS avg_transaction_size, st.sd AS stddev_transaction_size, 'Large Transaction Anomaly' AS anomaly_type
+FROM r JOIN st ON r.product_id = st.product_id
+WHERE st.sd IS NOT NULL AND r.sz > st.a + 3 * st.sd
+"""
+
+_HOLIDAY_LIST = ", ".join(f"DATE '{h}'" for h in HOLIDAYS)
+
+INVENTORY_RULE_ANOMALIES_SQL = f"""
+WITH p AS ({silver.STG_PRODUCTS_SQL}), {_VELOCITY},
+bal AS ({STG_INVENTORY_TRANSACTIONS_SQL}),
+oh AS (SELECT product_id, sum(quantity_on_hand) AS s, count(quantity_on_hand) AS n FROM inventory_snapshots
+       WHERE product_id IS NOT NULL GROUP BY product_id),
+uc AS (SELECT product_id, sum(unit_cost) AS s, count(unit_cost) AS n FROM bal WHERE product_id IS NOT NULL
+       GROUP BY product_id),
+led AS (SELECT b.*, oh.s AS oh_s, oh.n AS oh_n, uc.s AS c_s, uc.n AS c_n
+        FROM bal b LEFT JOIN oh ON b.product_id = oh.product_id LEFT JOIN uc ON b.product_id = uc.product_id
+        WHERE b.product_id IS NOT NULL)
+SELECT 'large_adjustment' AS rule, 'stg_inventory_transactions' AS source_table, transaction_id AS record_id,
+       product_id, transaction_date AS event_date
+FROM led WHERE transaction_type = 'adjustment' AND oh_n > 0 AND abs(quantity) * 10 * oh_n > oh_s
+UNION ALL
+SELECT 'rapid_depletion', 'stg_inventory_snapshots', snapshot_id, product_id, snapshot_date
+FROM ({STG_INVENTORY_SNAPSHOTS_SQL}) WHERE product_id IS NOT NULL AND wow_change_percentage < -50
+UNION ALL
+SELECT 'negative_stock', 'stg_inventory_transactions', transaction_id, product_id, transaction_date
+FROM led WHERE running_inventory_balance < 0
+UNION ALL
+SELECT 'weekend_or_holiday', 'stg_inventory_transactions', transaction_id, product_id, transaction_date
+FROM led WHERE dayofweek(transaction_date) IN (0, 6) OR transaction_date IN ({_HOLIDAY_LIST})
+UNION ALL
+SELECT 'unusual_cost', 'stg_inventory_transactions', transaction_id, product_id, transaction_date
+FROM led WHERE c_n > 0 AND abs(unit_cost * c_n - c_s) * 4 > c_s
+"""
+
+ECONOMIC_ORDER_QUANTITY_SQL = f"""
+WITH p AS ({silver.STG_PRODUCTS_SQL}), li AS ({silver.STG_ORDER_ITEMS_SQL}), o AS ({silver.STG_ORDERS_SQL}),
+od AS (SELECT order_id, min(order_date) AS order_date FROM o GROUP BY order_id),
+u AS (SELECT li.product_id, sum(li.quantity) AS units FROM li JOIN od ON li.order_id = od.order_id
+      WHERE od.order_date BETWEEN DATE '2024-01-02' AND DATE '2024-12-31' GROUP BY li.product_id)
+SELECT p.product_id, coalesce(u.units, 0) AS annual_units, p.cost AS unit_cost,
+       CASE WHEN p.cost > 0 THEN sqrt(2.0 * coalesce(u.units, 0) * 50.0 / (0.25 * CAST(p.cost AS DOUBLE))) END AS eoq
+FROM p LEFT JOIN u ON p.product_id = u.product_id
+"""
+
+INVENTORY_TURNOVER_SQL = f"""
+WITH p AS ({silver.STG_PRODUCTS_SQL}), {_LEDGER},
+sold AS (SELECT product_id, sum(abs(quantity)) AS u FROM ledger WHERE transaction_type = 'sale' GROUP BY product_id),
+oh AS (SELECT product_id, avg(CAST(quantity_on_hand AS DOUBLE)) AS a FROM inventory_snapshots GROUP BY product_id)
+SELECT p.product_id, coalesce(sold.u, 0) AS units_sold, oh.a AS avg_on_hand,
+       CASE WHEN oh.a > 0 THEN coalesce(sold.u, 0) / oh.a END AS turnover
+FROM p LEFT JOIN sold ON p.product_id = sold.product_id LEFT JOIN oh ON p.product_id = oh.product_id
+"""
+
+_DATED = f"""
+li AS ({silver.STG_ORDER_ITEMS_SQL}), o AS ({silver.STG_ORDERS_SQL}),
+od AS (SELECT order_id, min(order_date) AS order_date FROM o GROUP BY order_id),
+dl AS (SELECT li.product_id, li.quantity, od.order_date FROM li JOIN od ON li.order_id = od.order_id
+       WHERE od.order_date IS NOT NULL)
+"""
+
+SEASONALITY_SQL = f"""
+WITH {_DATED},
+m AS (SELECT product_id, month(order_date) AS mo, sum(quantity) AS u FROM dl GROUP BY ALL),
+t AS (SELECT product_id, sum(u) AS total FROM m GROUP BY product_id),
+pk AS (SELECT product_id, mo, u, row_number() OVER (PARTITION BY product_id ORDER BY u DESC, mo) AS rk FROM m)
+SELECT t.product_id, t.total AS total_units, CAST(pk.mo AS INTEGER) AS peak_month,
+       CAST(pk.u AS DOUBLE) * 12 / t.total AS peak_index, pk.u * 12 * 2 >= t.total * 3 AS is_seasonal
+FROM t JOIN pk ON t.product_id = pk.product_id AND pk.rk = 1
+WHERE t.total > 0
+"""
+
+MOVING_AVERAGE_FORECAST_SQL = f"""
+WITH {_DATED},
+w AS (SELECT product_id, CAST(date_trunc('week', order_date) AS DATE) AS week_start, sum(quantity) AS u
+      FROM dl GROUP BY ALL),
+cal AS (SELECT product_id, CAST(unnest(generate_series(min(week_start), DATE '2025-01-06', INTERVAL 7 DAY)) AS DATE)
+               AS week_start
+        FROM w GROUP BY product_id HAVING min(week_start) <= DATE '2025-01-06'),
+f AS (SELECT cal.product_id, cal.week_start,
+             CASE WHEN cal.week_start = DATE '2025-01-06' THEN NULL ELSE coalesce(w.u, 0) END AS units
+      FROM cal LEFT JOIN w ON cal.product_id = w.product_id AND cal.week_start = w.week_start)
+SELECT product_id, week_start, units,
+       CASE WHEN count(*) OVER wnd = 4 THEN avg(CAST(units AS DOUBLE)) OVER wnd END AS forecast_units
+FROM f
+WINDOW wnd AS (PARTITION BY product_id ORDER BY week_start ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)
+"""
+
+SINGLE_SUPPLIER_RISK_SQL = f"""
+WITH p AS ({silver.STG_PRODUCTS_SQL}), s AS ({STG_SUPPLIERS_SQL}), links AS ({STG_PRODUCT_SUPPLIERS_SQL})
+SELECT product_id, count(DISTINCT supplier_id) AS supplier_count, count(DISTINCT supplier_id) = 1 AS is_single_supplier
+FROM links GROUP BY product_id
+"""
+
+CHECK_SINGLE_PRIMARY_SUPPLIER_SQL = f"""
+WITH p AS ({silver.STG_PRODUCTS_SQL}), s AS ({STG_SUPPLIERS_SQL}), links AS ({STG_PRODUCT_SUPPLIERS_SQL})
+SELECT product_id, count(*) AS primary_count FROM links WHERE is_primary_supplier
+GROUP BY product_id HAVING count(*) > 1
+"""
