@@ -603,3 +603,131 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _sql_union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_UNIQUE_KEYS_SQL = _sql_union(
+    [
+        f"SELECT '{t}' AS table_name, '{s.fields[0].name}' AS column_name, CAST({s.fields[0].name} AS BIGINT) AS key_value, "
+        f"count(*) AS occurrences FROM {t} WHERE {s.fields[0].name} IS NOT NULL GROUP BY {s.fields[0].name} HAVING count(*) > 1"
+        for t, s in RAW_SCHEMAS.items()
+    ]
+)
+
+CHECK_NOT_NULL_SQL = _sql_union(
+    [
+        f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*) AS row_count, "
+        f"count(*) - count({f.name}) AS null_rows FROM {t}"
+        for t, s in RAW_SCHEMAS.items()
+        for f in s.fields
+    ]
+)
+
+CHECK_ACCEPTED_VALUES_SQL = _sql_union(
+    [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS bad_value, count(*) AS rows FROM {t} "
+        f"WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in values)}) GROUP BY {c}"
+        for t, c, values in ACCEPTED_VALUES
+    ]
+)
+
+CHECK_RELATIONSHIPS_SQL = _sql_union(
+    [
+        f"SELECT '{ct}' AS child_table, '{cc}' AS child_column, '{pt}' AS parent_table, '{pc}' AS parent_column, "
+        f"count(*) AS orphan_rows, count(DISTINCT {cc}) AS orphan_values FROM {ct} "
+        f"WHERE {cc} IS NOT NULL AND {cc} NOT IN (SELECT {pc} FROM {pt} WHERE {pc} IS NOT NULL)"
+        for ct, cc, pt, pc in RELATIONSHIPS
+    ]
+)
+
+CHECK_ACCEPTED_RANGE_SQL = _sql_union(
+    [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({lo} AS DECIMAL(18,2)) AS min_value, "
+        f"CAST({'NULL' if hi is None else hi} AS DECIMAL(18,2)) AS max_value, "
+        f"count_if({c} < {lo}{'' if hi is None else f' OR {c} > {hi}'}) AS failures FROM {t}"
+        for t, c, lo, hi in RANGES
+    ]
+)
+
+CHECK_EXPRESSION_SQL = """
+SELECT snapshot_id, product_id, snapshot_date, quantity_on_hand, quantity_reserved, quantity_available
+FROM inventory_snapshots WHERE NOT (quantity_available = quantity_on_hand - quantity_reserved)
+"""
+
+CHECK_RECENCY_SQL = """
+SELECT 'inventory_snapshots' AS table_name, 'snapshot_date' AS column_name, max(snapshot_date) AS newest_value,
+       DATE '2024-12-18' AS threshold,
+       CASE WHEN max(snapshot_date) IS NULL OR max(snapshot_date) < DATE '2024-12-18' THEN 'fail' ELSE 'pass' END AS status
+FROM inventory_snapshots
+"""
+
+SOURCE_FRESHNESS_SQL = """
+SELECT source_table, freshness_column, newest_at, age_hours,
+       CASE WHEN newest_at IS NULL OR age_hours > 168 THEN 'error' WHEN age_hours > 48 THEN 'warn' ELSE 'pass' END AS status
+FROM (SELECT *, CAST(floor(epoch(TIMESTAMP '2025-01-01 00:00:00' - newest_at) / 3600) AS BIGINT) AS age_hours
+      FROM (""" + _sql_union(
+    [
+        f"SELECT '{t}' AS source_table, '{c}' AS freshness_column, CAST(max({c}) AS TIMESTAMP) AS newest_at FROM {t}"
+        for t, c in FRESHNESS_COLUMNS
+    ]
+) + "))"
+
+CHECK_SCD2_HISTORY_SQL = f"""
+WITH h AS ({inventory.DIM_INVENTORY_HISTORY_SQL})
+SELECT 'gap_or_overlap' AS check_name, product_id, valid_from
+FROM (SELECT *, lag(valid_to) OVER (PARTITION BY product_id ORDER BY valid_from) AS pt FROM h)
+WHERE pt IS NOT NULL AND valid_from <> CAST(pt + INTERVAL 1 DAY AS DATE)
+UNION ALL
+SELECT 'current_count', product_id, NULL FROM h GROUP BY product_id HAVING count_if(is_current) <> 1
+UNION ALL
+SELECT 'duplicate_sk', NULL, NULL FROM h GROUP BY inventory_sk HAVING count(*) > 1
+UNION ALL
+SELECT 'bad_interval', product_id, valid_from FROM h WHERE valid_to < valid_from
+"""
+
+DEDUPE_LATEST_CUSTOMERS_SQL = """
+SELECT * EXCLUDE (rk) FROM (
+  SELECT DISTINCT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC NULLS LAST) AS rk
+  FROM (SELECT DISTINCT * FROM raw_customers WHERE customer_id IS NOT NULL)
+) WHERE rk = 1
+"""
+
+STAGING_REJECTED_ROWS_SQL = """
+SELECT 'raw_customers' AS source_table, customer_id AS record_id,
+       CASE WHEN customer_id IS NULL THEN 'missing_customer_id' WHEN email IS NULL THEN 'missing_email'
+            WHEN created_at IS NULL THEN 'missing_created_at' END AS reason
+FROM raw_customers WHERE customer_id IS NULL OR email IS NULL OR created_at IS NULL
+UNION ALL
+SELECT 'raw_orders', order_id,
+       CASE WHEN order_id IS NULL THEN 'missing_order_id' WHEN customer_id IS NULL THEN 'missing_customer_id'
+            WHEN order_date IS NULL THEN 'missing_order_date' WHEN created_at IS NULL THEN 'missing_created_at'
+            WHEN coalesce(total_amount, 0) < 0 THEN 'negative_total'
+            WHEN NOT coalesce(lower(trim(order_status, ' ')) IN
+                 ('pending', 'processing', 'shipped', 'delivered', 'cancelled', 'returned'), false) THEN 'invalid_status' END
+FROM raw_orders
+UNION ALL
+SELECT 'raw_order_items', order_item_id,
+       CASE WHEN order_item_id IS NULL THEN 'missing_order_item_id' WHEN order_id IS NULL THEN 'missing_order_id'
+            WHEN product_id IS NULL THEN 'missing_product_id' WHEN NOT coalesce(quantity > 0, false) THEN 'bad_quantity'
+            WHEN coalesce(unit_price, 0) < 0 THEN 'negative_price' WHEN coalesce(line_total, 0) < 0 THEN 'negative_total' END
+FROM raw_order_items
+UNION ALL
+SELECT 'raw_products', product_id,
+       CASE WHEN product_id IS NULL THEN 'missing_product_id' WHEN cost IS NULL THEN 'missing_cost'
+            WHEN NOT coalesce(price > 0, false) THEN 'bad_price' WHEN NOT coalesce(is_active, false) THEN 'inactive' END
+FROM raw_products
+UNION ALL
+SELECT 'marketing_campaigns', campaign_id,
+       CASE WHEN campaign_id IS NULL THEN 'missing_campaign_id' WHEN campaign_name IS NULL THEN 'missing_name'
+            WHEN start_date IS NULL OR end_date IS NULL THEN 'missing_dates' WHEN start_date > end_date THEN 'end_before_start'
+            WHEN NOT coalesce(lower(trim(campaign_type, ' ')) IN
+                 ('email', 'social', 'search', 'display', 'affiliate', 'influencer', 'other'), false) THEN 'invalid_type' END
+FROM marketing_campaigns
+"""
+STAGING_REJECTED_ROWS_SQL = f"SELECT * FROM ({STAGING_REJECTED_ROWS_SQL}) WHERE reason IS NOT NULL"

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bazaar.plans import silver
+from bazaar.plans import sqltext as sql
 from bazaar.functions import MONEY, month_start, snake_label, surrogate_key, title_case, trim_spaces
 
 MAX_DEPTH = 10
@@ -168,3 +170,70 @@ def category_hierarchy(stg: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
         F.when(valid, F.col("path")).alias("path"),
         valid.alias("is_valid"),
     )
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+STG_CATEGORIES_SQL = f"""
+SELECT category_id, {sql.title_case(sql.trim_spaces('category_name'))} AS category_name,
+       {sql.title_case(sql.trim_spaces('department'))} AS department, CAST(created_at AS DATE) AS created_at,
+       parent_category_id
+FROM categories
+"""
+
+DIM_CATEGORIES_SQL = f"""
+SELECT md5(CAST(category_id AS VARCHAR)) AS category_sk, * FROM ({STG_CATEGORIES_SQL})
+"""
+
+_CATEGORY_LINES = f"""
+d AS ({DIM_CATEGORIES_SQL}),
+p AS ({silver.STG_PRODUCTS_SQL}),
+li AS ({silver.STG_ORDER_ITEMS_SQL}),
+g AS (SELECT DISTINCT category_name, department, lower(replace(category_name, ' ', '_')) AS k FROM d),
+cl AS (SELECT g.category_name, g.department, li.order_id, li.quantity, li.line_total
+       FROM li JOIN p ON li.product_id = p.product_id JOIN g ON p.product_category = g.k)
+"""
+
+RPT_SALES_BY_CATEGORY_SQL = f"""
+WITH {_CATEGORY_LINES},
+s AS (SELECT category_name, department, count(DISTINCT order_id) AS o, sum(quantity) AS u,
+             CAST(sum(line_total) AS DECIMAL(18,2)) AS r FROM cl GROUP BY ALL)
+SELECT g.category_name, g.department, coalesce(s.o, 0) AS total_orders, s.u AS total_units_sold,
+       s.r AS total_revenue
+FROM (SELECT DISTINCT category_name, department FROM g) g
+LEFT JOIN s ON g.category_name = s.category_name AND g.department = s.department
+"""
+
+RPT_CATEGORY_SALES_BY_MONTH_SQL = f"""
+WITH {_CATEGORY_LINES},
+o AS ({silver.STG_ORDERS_SQL}),
+od AS (SELECT order_id, min(order_date) AS order_date FROM o GROUP BY order_id)
+SELECT category_name, department, CAST(date_trunc('month', od.order_date) AS DATE) AS sales_month,
+       count(DISTINCT cl.order_id) AS total_orders, sum(quantity) AS total_units_sold,
+       CAST(sum(line_total) AS DECIMAL(18,2)) AS total_revenue
+FROM cl JOIN od ON cl.order_id = od.order_id
+GROUP BY ALL
+"""
+
+CATEGORY_RANK_SQL = f"""
+SELECT category_name, department, total_revenue,
+       CAST(rank() OVER (ORDER BY total_revenue DESC NULLS LAST) AS INTEGER) AS category_rank
+FROM ({RPT_SALES_BY_CATEGORY_SQL})
+"""
+
+CATEGORY_HIERARCHY_SQL = f"""
+WITH RECURSIVE s AS ({STG_CATEGORIES_SQL}),
+lk AS (SELECT category_id AS id, min(category_name) AS nm, min(parent_category_id) AS par FROM s GROUP BY category_id),
+walk(start_id, cur, par, depth, path, seen, done) AS (
+  SELECT category_id, category_id, parent_category_id, 0, category_name, [category_id], parent_category_id IS NULL
+  FROM s
+  UNION ALL
+  SELECT w.start_id, lk.id, lk.par, w.depth + 1, lk.nm || ' > ' || w.path, list_append(w.seen, lk.id), lk.par IS NULL
+  FROM walk w JOIN lk ON w.par = lk.id
+  WHERE NOT w.done AND w.depth < {MAX_DEPTH} AND NOT list_contains(w.seen, lk.id)
+),
+ok AS (SELECT start_id, cur AS root_id, depth, path FROM walk WHERE done)
+SELECT s.category_id, s.category_name, ok.root_id AS root_category_id, CAST(ok.depth AS INTEGER) AS depth, ok.path,
+       ok.start_id IS NOT NULL AS is_valid
+FROM s LEFT JOIN ok ON s.category_id = ok.start_id
+"""

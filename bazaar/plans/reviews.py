@@ -21,6 +21,8 @@ from bazaar.functions import (
     week_start,
 )
 from bazaar.operators.stats import null_safe_join
+from bazaar.plans import silver
+from bazaar.plans import sqltext as sql
 from bazaar.plans.silver import AS_OF, Date
 
 RESPONSE_KEYWORDS = ("broken", "refund", "terrible")
@@ -253,3 +255,108 @@ __all__ = [
     "top_rated_products",
     "verified_purchases",
 ]
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+STG_REVIEWS_SQL = """
+SELECT review_id, product_id, customer_id, rating, trim(review_title, ' ') AS review_title,
+       trim(review_text, ' ') AS review_text, review_date, coalesce(rating >= 4, false) AS is_positive_review,
+       CAST(length(trim(review_text, ' ')) AS INTEGER) AS review_length
+FROM reviews
+"""
+
+FCT_REVIEWS_SQL = f"""
+SELECT *, CAST(DATE '2025-01-01' - review_date AS INTEGER) AS review_age_days,
+       CASE WHEN rating BETWEEN 1 AND 2 THEN 'Poor' WHEN rating = 3 THEN 'Average'
+            WHEN rating BETWEEN 4 AND 5 THEN 'Good' END AS rating_category
+FROM ({STG_REVIEWS_SQL})
+"""
+
+RPT_PRODUCT_RATINGS_SQL = f"""
+WITH f AS ({FCT_REVIEWS_SQL}), p AS ({silver.STG_PRODUCTS_SQL})
+SELECT p.product_id, p.product_name, p.product_category, p.brand, count(*) AS total_reviews,
+       CAST(CASE WHEN count(f.rating) > 0 THEN {sql.rdiv('sum(f.rating)', 'count(f.rating)', 2)} END AS DECIMAL(18,2))
+           AS avg_rating,
+       min(f.rating) AS min_rating, max(f.rating) AS max_rating, count(CASE WHEN f.rating >= 4 THEN 1 END) AS positive_review_count,
+       CAST({sql.rdiv('100 * count(CASE WHEN f.rating >= 4 THEN 1 END)', 'count(*)', 1)} AS DECIMAL(18,1)) AS positive_review_pct
+FROM f LEFT JOIN p ON f.product_id = p.product_id
+GROUP BY p.product_id, p.product_name, p.product_category, p.brand
+"""
+
+TOP_RATED_PRODUCTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, product_id) AS INTEGER) AS rating_rank, product_id,
+       product_name, total_reviews, avg_rating, positive_review_pct
+FROM ({RPT_PRODUCT_RATINGS_SQL})
+WHERE product_id IS NOT NULL AND avg_rating IS NOT NULL
+ORDER BY avg_rating DESC, product_id
+LIMIT 10
+"""
+
+RPT_CUSTOMER_REVIEW_ACTIVITY_SQL = f"""
+WITH f AS ({FCT_REVIEWS_SQL}), c AS ({silver.STG_CUSTOMERS_SQL}),
+a AS (SELECT customer_id, count(*) AS n, sum(rating) AS rs, count(rating) AS rn, min(review_date) AS fd,
+             max(review_date) AS ld FROM f GROUP BY customer_id),
+prof AS (SELECT DISTINCT customer_id, first_name, last_name, email FROM c)
+SELECT a.customer_id, prof.first_name, prof.last_name, prof.email, a.n AS total_reviews_written,
+       CAST(CASE WHEN rn > 0 THEN {sql.rdiv('rs', 'rn', 2)} END AS DECIMAL(18,2)) AS avg_rating_given,
+       fd AS first_review_date, ld AS last_review_date,
+       CAST(DATE '2025-01-01' - ld AS INTEGER) AS days_since_last_review,
+       CASE WHEN rn > 0 AND rs < 3 * rn THEN 'Harsh Critic' WHEN rn > 0 AND rs >= 4 * rn THEN 'Enthusiastic Reviewer'
+            ELSE 'Balanced Reviewer' END AS reviewer_type
+FROM a LEFT JOIN prof ON a.customer_id = prof.customer_id
+"""
+
+def _hit_sql(word: str) -> str:
+    pattern = "(?i)(^|[^\\pL\\p{Nd}_])" + word + "([^\\pL\\p{Nd}_]|$)"
+    return (
+        f"(coalesce(regexp_matches(review_title, '{pattern}'), false)"
+        f" OR coalesce(regexp_matches(review_text, '{pattern}'), false))"
+    )
+
+
+REVIEWS_NEEDING_RESPONSE_SQL = f"""
+SELECT review_id, product_id, customer_id, rating, review_date, kw AS matched_keywords
+FROM (SELECT *, array_to_string(list_filter([
+          CASE WHEN {_hit_sql('broken')} THEN 'broken' END,
+          CASE WHEN {_hit_sql('refund')} THEN 'refund' END,
+          CASE WHEN {_hit_sql('terrible')} THEN 'terrible' END], lambda x: x IS NOT NULL), ',') AS kw
+      FROM ({STG_REVIEWS_SQL}))
+WHERE kw <> ''
+"""
+
+REVIEW_VELOCITY_SQL = f"""
+WITH r AS (SELECT * FROM ({STG_REVIEWS_SQL}) WHERE review_date IS NOT NULL),
+u AS (SELECT 'week' AS grain, CAST(date_trunc('week', review_date) AS DATE) AS period_start, rating FROM r
+      UNION ALL
+      SELECT 'month', CAST(date_trunc('month', review_date) AS DATE), rating FROM r)
+SELECT grain, period_start, count(*) AS review_count,
+       CAST(CASE WHEN count(rating) > 0 THEN {sql.rdiv('sum(rating)', 'count(rating)', 2)} END AS DECIMAL(18,2))
+           AS avg_rating
+FROM u GROUP BY grain, period_start
+"""
+
+RPT_RATING_DISTRIBUTION_SQL = f"""
+WITH r AS ({STG_REVIEWS_SQL}),
+lv AS (SELECT CAST(x AS INTEGER) AS rating FROM range(1, 6) t(x)),
+c AS (SELECT rating, count(*) AS n FROM r WHERE rating BETWEEN 1 AND 5 GROUP BY rating),
+t AS (SELECT coalesce(sum(n), 0) AS total FROM c)
+SELECT lv.rating, coalesce(c.n, 0) AS review_count,
+       CAST(CASE WHEN t.total > 0 THEN {sql.rdiv('100 * coalesce(c.n, 0)', 't.total', 2)} ELSE 0 END AS DECIMAL(18,2))
+           AS pct_of_rated
+FROM lv LEFT JOIN c ON lv.rating = c.rating CROSS JOIN t
+"""
+
+VERIFIED_PURCHASES_SQL = f"""
+WITH r AS ({STG_REVIEWS_SQL}), li AS ({silver.STG_ORDER_ITEMS_SQL}), o AS ({silver.STG_ORDERS_SQL})
+SELECT r.review_id, r.product_id, r.customer_id, r.review_date,
+       EXISTS (SELECT 1 FROM li JOIN o ON li.order_id = o.order_id
+               WHERE li.product_id = r.product_id AND o.customer_id = r.customer_id AND NOT o.is_cancelled
+                 AND o.order_date <= r.review_date) AS is_verified_purchase
+FROM r
+"""
+
+CHECK_UNIQUE_COMBINATION_SQL = f"""
+SELECT product_id, customer_id, count(*) AS review_rows FROM ({STG_REVIEWS_SQL})
+GROUP BY product_id, customer_id HAVING count(*) > 1
+"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.functions import MONEY, cents_to_dollars, dec, exact_ratio, safe_ratio
+from bazaar.plans import gold, silver
+from bazaar.plans import sqltext as sql
 
 
 def rpt_monthly_sales(stg_orders: DataFrame) -> DataFrame:
@@ -70,3 +72,43 @@ def rpt_campaign_summary(stg_campaigns: DataFrame) -> DataFrame:
 def amounts_in_dollars(df: DataFrame, cents_col: str, out: str = "total_dollars", places: int = 2) -> DataFrame:
     """Add ``out``: integer cents converted to currency, NULL kept."""
     return df.withColumn(out, cents_to_dollars(F.col(cents_col), places).cast(dec(places)))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+RPT_MONTHLY_SALES_SQL = f"""
+SELECT order_year_month, CAST(sum(total_amount) AS DECIMAL(18,2)) AS revenue, count(DISTINCT order_id) AS order_count,
+       CAST({sql.rdiv(f"sum({sql.cents('total_amount')})", '100 * count(DISTINCT order_id)', 2)} AS DECIMAL(18,2))
+           AS avg_order_value
+FROM ({silver.STG_ORDERS_SQL}) GROUP BY order_year_month
+"""
+
+DIM_PRODUCTS_SQL = f"""
+WITH f AS ({gold.FCT_ORDER_ITEMS_SQL}),
+s AS (SELECT product_id, sum(line_total_after_discount) AS net, sum(quantity) AS u,
+             sum({sql.cents('discount_percentage')}) AS dp_c, count(discount_percentage) AS dp_n
+      FROM f WHERE is_completed GROUP BY product_id)
+SELECT p.* EXCLUDE (loaded_at), CAST(coalesce(s.net, 0) AS DECIMAL(18,2)) AS total_sales, coalesce(s.u, 0) AS total_units,
+       CAST(CASE WHEN s.dp_n > 0 THEN {sql.rdiv('s.dp_c', '100 * s.dp_n', 2)} END AS DECIMAL(18,2)) AS avg_discount_percentage
+FROM ({silver.STG_PRODUCTS_SQL}) p LEFT JOIN s ON p.product_id = s.product_id
+"""
+
+RPT_CAMPAIGN_SUMMARY_SQL = f"""
+WITH a AS (
+  SELECT campaign_type, campaign_status, count(*) AS campaign_count,
+         CAST(sum(budget) AS DECIMAL(18,2)) AS total_budget, CAST(sum(spend) AS DECIMAL(18,2)) AS total_spend,
+         sum(impressions) AS total_impressions, sum(clicks) AS total_clicks, sum(conversions) AS total_conversions,
+         count_if(is_over_budget) AS over_budget_count
+  FROM ({silver.STG_MARKETING_CAMPAIGNS_SQL}) GROUP BY ALL
+)
+SELECT *,
+       CAST(CASE WHEN total_impressions > 0 THEN {sql.rdiv('100 * total_clicks', 'total_impressions', 4)} ELSE 0 END AS DOUBLE)
+           AS ctr_percentage,
+       CAST(CASE WHEN total_clicks > 0 THEN {sql.rdiv('100 * total_conversions', 'total_clicks', 4)} ELSE 0 END AS DOUBLE)
+           AS conversion_rate_percentage,
+       CAST(CASE WHEN total_conversions > 0 THEN {sql.rdiv(sql.cents('total_spend'), '100 * total_conversions', 2)} ELSE 0 END
+            AS DECIMAL(18,2)) AS cost_per_acquisition,
+       CAST(CASE WHEN total_budget > 0 THEN {sql.rdiv('100 * ' + sql.cents('total_spend'), sql.cents('total_budget'), 2)}
+            ELSE 0 END AS DECIMAL(18,2)) AS budget_utilization_pct
+FROM a
+"""
