@@ -3,6 +3,7 @@ the tests to cross-check the Spark plans on the same tables.  Each statement
 lives beside the code of its model; this module only collects them."""
 
 from bazaar import jobs
+from bazaar.streaming import inventory_ledger
 from bazaar.plans import catalog, gold, inventory, reviews, sales, silver
 
 ORACLE_SQL: dict[str, str] = {
@@ -22,6 +23,7 @@ ORACLE_SQL: dict[str, str] = {
     "dim_products": sales.DIM_PRODUCTS_SQL,
     "rpt_campaign_summary": sales.RPT_CAMPAIGN_SUMMARY_SQL,
     "stream_stage_orders": silver.STG_ORDERS_SQL,
+    "stream_inventory_ledger": inventory_ledger.STREAM_INVENTORY_LEDGER_SQL,
     "stg_orders": silver.STG_ORDERS_SQL,
     "stg_order_items": silver.STG_ORDER_ITEMS_SQL,
     "stg_products": silver.STG_PRODUCTS_SQL,

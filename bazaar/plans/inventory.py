@@ -825,7 +825,7 @@ SELECT s.*, coalesce(a.n, 0) AS total_products_supplied,
 FROM s LEFT JOIN a ON s.supplier_id = a.supplier_id
 """
 
-_LEDGER = """
+LEDGER_CTE = """
 ledger AS (
   SELECT transaction_id, product_id, tt AS transaction_type, sq AS quantity, unit_cost,
          CAST(sq * unit_cost AS DECIMAL(18,2)) AS transaction_value,
@@ -841,7 +841,7 @@ ledger AS (
 """
 
 STG_INVENTORY_TRANSACTIONS_SQL = f"""
-WITH {_LEDGER}
+WITH {LEDGER_CTE}
 SELECT *, sum(coalesce(quantity, 0)) OVER (
            PARTITION BY product_id ORDER BY transaction_date NULLS LAST, transaction_id, ingested_at
            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_inventory_balance
@@ -861,7 +861,7 @@ moves AS (
 """
 
 FCT_INVENTORY_MOVEMENTS_SQL = f"""
-WITH {_LINKS}, {_LEDGER}, {_MOVES}
+WITH {_LINKS}, {LEDGER_CTE}, {_MOVES}
 SELECT transaction_id, product_id, product_name, transaction_type, quantity, unit_cost, transaction_value,
        inventory_value_change, is_inbound, transaction_date, order_number, supplier_id, supplier_name,
        CAST(row_number() OVER (PARTITION BY product_id
@@ -871,7 +871,7 @@ FROM moves
 """
 
 WEEKLY_INVENTORY_SNAPSHOTS_SQL = f"""
-WITH {_LEDGER},
+WITH {LEDGER_CTE},
 w AS (SELECT product_id, CAST(date_trunc('week', transaction_date) AS DATE) AS week_start,
              sum(coalesce(quantity, 0)) AS mv
       FROM ledger WHERE product_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY ALL),
@@ -996,7 +996,7 @@ FROM c
 """
 
 RPT_SUPPLIER_PERFORMANCE_SQL = f"""
-WITH {_LINKS}, {_LEDGER}, {_MOVES},
+WITH {_LINKS}, {LEDGER_CTE}, {_MOVES},
 a AS (SELECT supplier_id, count(DISTINCT product_id) AS n, sum({sql.cents('margin_percentage')}) AS m_c,
              count(margin_percentage) AS m_n FROM links GROUP BY supplier_id),
 r AS (SELECT supplier_id, sum(transaction_value) AS v FROM moves
@@ -1025,7 +1025,7 @@ FROM g
 """
 
 RPT_INVENTORY_ANOMALIES_SQL = f"""
-WITH {_LEDGER},
+WITH {LEDGER_CTE},
 r AS (SELECT *, CAST(abs(quantity) AS DOUBLE) AS sz FROM ledger WHERE product_id IS NOT NULL AND quantity IS NOT NULL),
 st AS (SELECT product_id, avg(sz) AS a, stddev_samp(sz) AS sd FROM r GROUP BY product_id)
 SELECT r.transaction_id, r.product_id, r.transaction_type, r.quantity, r.transaction_date,
@@ -1074,7 +1074,7 @@ FROM p LEFT JOIN u ON p.product_id = u.product_id
 """
 
 INVENTORY_TURNOVER_SQL = f"""
-WITH p AS ({silver.STG_PRODUCTS_SQL}), {_LEDGER},
+WITH p AS ({silver.STG_PRODUCTS_SQL}), {LEDGER_CTE},
 sold AS (SELECT product_id, sum(abs(quantity)) AS u FROM ledger WHERE transaction_type = 'sale' GROUP BY product_id),
 oh AS (SELECT product_id, avg(CAST(quantity_on_hand AS DOUBLE)) AS a FROM inventory_snapshots GROUP BY product_id)
 SELECT p.product_id, coalesce(sold.u, 0) AS units_sold, oh.a AS avg_on_hand,
