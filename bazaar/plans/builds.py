@@ -123,34 +123,35 @@ def build_commerce_marts(
     """
     raw = RawTables(spark, source_root)
     tables: dict[str, DataFrame] = {name: raw[name] for name in RAW_SCHEMAS}
-    passed: dict[str, bool] = {}
+    skipped: set[str] = set()
     results: dict[checks.Check, tuple[int | None, str]] = {}
 
-    def run_checks(table: str) -> None:
-        ok = True
-        for c in checks.checks_for(table):
-            if c.parent and c.parent not in tables:
-                results[c] = (None, "skipped")
-                ok = False
+    def run_ready_checks() -> None:
+        """Run every check whose table and parent exist; a check touching a
+        skipped table is reported as skipped."""
+        for c in checks.DECLARED_CHECKS:
+            if c in results:
                 continue
-            n = _failure_count(c, tables)
-            results[c] = (n, "pass" if n == 0 else "fail")
-            ok = ok and n == 0
-        passed[table] = ok
+            if any(t in skipped for t in c.reads):
+                results[c] = (None, "skipped")
+            elif all(t in tables for t in c.reads):
+                n = _failure_count(c, tables)
+                results[c] = (n, "pass" if n == 0 else "fail")
 
-    for name in ("raw_customers", "raw_orders", "raw_order_items", "raw_products", "marketing_campaigns"):
-        run_checks(name)
+    def passed(table: str) -> bool:
+        mine = checks.checks_for(table)
+        return table in tables and all(c in results and results[c][1] == "pass" for c in mine)
+
+    run_ready_checks()
     for name, layer, reads in COMMERCE_ORDER:
-        if all(passed.get(r, False) for r in reads):
+        if all(passed(r) for r in reads):
             df = _model(name, tables, as_of, run_ts)
             write_table(df, target_root, name, layer)
             tables[name] = read_table(spark, target_root, name, layer)
-            run_checks(name)
         else:
             log.info("skipping %s: a check on its inputs failed", name)
-            passed[name] = False
-            for c in checks.checks_for(name):
-                results[c] = (None, "skipped")
+            skipped.add(name)
+        run_ready_checks()
     rows = [(c.table, c.column, c.name, results[c][0], results[c][1]) for c in checks.DECLARED_CHECKS]
     schema = "table_name string, column_name string, check_name string, failures bigint, status string"
     return spark.createDataFrame(rows, schema)
