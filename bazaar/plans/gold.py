@@ -22,6 +22,7 @@ from bazaar.operators.stats import approx_percentiles, exact_percentiles, null_s
 from bazaar.plans import silver
 from bazaar.plans import sqltext as sql
 from bazaar.plans.silver import AS_OF, Date
+from bazaar.session import materialize
 
 SEGMENTS = ("never_purchased", "one_time", "occasional", "regular", "champion")
 VALUE_TIERS = ("no_value", "low_value", "medium_value", "high_value", "vip")
@@ -282,9 +283,21 @@ def _pct_of_rows(predicate: str) -> Column:
     return safe_ratio(F.count_if(predicate), F.count(F.lit(1)), 2, factor=100).cast(MONEY)
 
 
+COHORT_MEASURES = (
+    "customer_id", "total_orders", "completed_orders", "cancelled_orders", "lifetime_revenue", "avg_order_value",
+    "customer_tenure_days", "days_since_last_order", "customer_age", "orders_with_discount",
+    "total_discounts_received", "has_purchased", "has_cancelled_order", "uses_discounts", "loaded_at",
+)
+
+
 def rpt_customer_metrics(dim: DataFrame) -> DataFrame:
-    """Cohort report per (segment, value tier, activity status, channel)."""
+    """Cohort report per (segment, value tier, activity status, channel).
+
+    The customer dimension feeds both the totals and the several passes of
+    the exact percentiles, so its needed columns are checkpointed once.
+    """
     keys = list(COHORT_KEYS)
+    dim = materialize(dim.select(*keys, *COHORT_MEASURES))
     totals = dim.groupBy(*keys).agg(
         F.count_distinct("customer_id").alias("customer_count"),
         F.sum("total_orders").alias("total_orders"),

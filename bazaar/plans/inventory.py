@@ -34,6 +34,7 @@ from bazaar.operators.stats import value_bucket
 from bazaar.plans import silver
 from bazaar.plans import sqltext as sql
 from bazaar.plans.silver import AS_OF, Date
+from bazaar.session import materialize
 
 OPEN_END = dt.date(9999, 12, 31)
 INBOUND_TYPES = ("restock", "return")
@@ -455,7 +456,7 @@ def abc_analysis(health: DataFrame, stg_products: DataFrame) -> DataFrame:
             "inventory_value"
         ),
     )
-    valued = valued.withColumn("__vb", value_bucket(F.col("inventory_value")))
+    valued = materialize(valued.withColumn("__vb", value_bucket(F.col("inventory_value"))))
     cum = running_total(
         valued,
         by=[],
