@@ -11,18 +11,47 @@ two levels:
 * the *fine* ordering only runs inside one (key, coarse) bucket, so the
   shuffle is spread over key x day and a hot product is cut into its days.
 
+The bucket offsets are joined back on NULL-free copies of the keys, and the
+fine window partitions by the same copies, so a sort-merge join's hash
+partitioning already satisfies the window: the large input is shuffled once.
+When the offsets are small, adaptive execution broadcasts them instead.
+
 Rows that tie on every ordering column (exact copies) take consecutive
 positions, as a ``ROWS`` frame gives them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _filler(dtype: T.DataType) -> Column:
+    """Any constant of ``dtype``; paired with an is-NULL flag it stands for NULL."""
+    if isinstance(dtype, T.DateType):
+        return F.lit(dt.date(1970, 1, 1))
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.lit(dt.datetime(1970, 1, 1)).cast(dtype)
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    return F.lit(0).cast(dtype)
+
 
-from bazaar.operators.stats import null_safe_join
+def _null_free_keys(df: DataFrame, cols: Sequence[str], prefix: str) -> tuple[DataFrame, list[str]]:
+    """Add ``(value or filler, is NULL)`` column pairs for ``cols``."""
+    names: list[str] = []
+    for i, c in enumerate(cols):
+        dtype = df.schema[c].dataType
+        v, n = f"{prefix}{i}v", f"{prefix}{i}n"
+        df = df.withColumn(v, F.coalesce(F.col(c), _filler(dtype))).withColumn(n, F.col(c).isNull())
+        names += [v, n]
+    return df, names
 
 
 def running_total(
@@ -40,19 +69,21 @@ def running_total(
     by ``fine`` sort expressions, up to and including the row.
     """
     by = list(by)
-    v = F.coalesce(value, F.lit(0))
+    cols = df.columns
     coarse_col = F.col(coarse)
     if descending:
         coarse_order = coarse_col.desc_nulls_last() if nulls_last else coarse_col.desc_nulls_first()
     else:
         coarse_order = coarse_col.asc_nulls_last() if nulls_last else coarse_col.asc_nulls_first()
-    with_v = df.withColumn("__v", v)
-    buckets = with_v.groupBy(*by, coarse).agg(F.sum("__v").alias("__bsum"))
-    w_b = Window.partitionBy(*by).orderBy(coarse_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = buckets.select(*by, coarse, F.coalesce(F.sum("__bsum").over(w_b), F.lit(0)).alias("__boff"))
-    joined = null_safe_join(with_v, offsets, by + [coarse])
-    w_in = Window.partitionBy(*by, coarse).orderBy(*fine).rowsBetween(Window.unboundedPreceding, 0)
-    return joined.withColumn(out, F.col("__boff") + F.sum("__v").over(w_in)).drop("__v", "__boff")
+    keyed, by_keys = _null_free_keys(df.withColumn("__v", F.coalesce(value, F.lit(0))), by, "__b")
+    keyed, coarse_keys = _null_free_keys(keyed, [coarse], "__c")
+    keys = by_keys + coarse_keys
+    buckets = keyed.groupBy(*keys, coarse).agg(F.sum("__v").alias("__bsum"))
+    w_b = Window.partitionBy(*by_keys).orderBy(coarse_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = buckets.select(*keys, F.coalesce(F.sum("__bsum").over(w_b), F.lit(0)).alias("__boff"))
+    joined = keyed.join(offsets, keys, "inner")
+    w_in = Window.partitionBy(*keys).orderBy(*fine).rowsBetween(Window.unboundedPreceding, 0)
+    return joined.select(*cols, (F.col("__boff") + F.sum("__v").over(w_in)).alias(out))
 
 
 def position_in_group(
