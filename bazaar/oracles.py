@@ -4,9 +4,10 @@ lives beside the code of its model; this module only collects them."""
 
 from bazaar import jobs
 from bazaar.streaming import inventory_ledger
-from bazaar.plans import catalog, gold, inventory, reviews, sales, silver
+from bazaar.plans import catalog, checks, gold, inventory, reviews, sales, silver
 
 ORACLE_SQL: dict[str, str] = {
+    "run_quality_report": checks.RUN_QUALITY_REPORT_SQL,
     "stg_customers": silver.STG_CUSTOMERS_SQL,
     "check_unique_keys": jobs.CHECK_UNIQUE_KEYS_SQL,
     "check_not_null": jobs.CHECK_NOT_NULL_SQL,
