@@ -78,8 +78,8 @@ class IncrementalMovements:
 
     # -------------------------------------------------------------- loads
     def _movements(self, raw_rows: DataFrame) -> DataFrame:
-        newest = history.dedupe_latest(raw_rows, KEY, VERSION)
-        return inventory.movements_base(inventory.clean_ledger(newest), self.products, self.primaries)
+        """Raw ledger rows as movement rows (row by row; ``ingested_at`` kept)."""
+        return inventory.movements_base(inventory.clean_ledger(raw_rows), self.products, self.primaries)
 
     def merge(self, load: int, seen: DataFrame) -> bool:
         """Merge load ``load`` given every raw ledger row it sees.
@@ -89,14 +89,10 @@ class IncrementalMovements:
         if load in self.committed():
             return False
         target = self.current()
-        if target is None:
-            taken = seen
-        else:
-            mark = target.agg(F.max(CURSOR)).first()[0]
-            taken = history.select_new_rows(seen, F.lit(mark) if mark is not None else None, CURSOR, self.lookback_days)
-        changes = self._movements(taken)
         base = None if target is None else target.drop("transaction_recency_rank")
-        merged = history.upsert(base, changes, KEY)
+        merged = history.incremental_merge(
+            base, self._movements(seen), KEY, CURSOR, version=VERSION, lookback_days=self.lookback_days
+        )
         self._commit(load, _ranked_with_version(merged))
         return True
 
@@ -108,7 +104,7 @@ class IncrementalMovements:
 
     def full_refresh(self, load: int, seen: DataFrame) -> DataFrame:
         """Rebuild the target from every row seen, as a single first run."""
-        ranked = _ranked_with_version(self._movements(seen))
+        ranked = _ranked_with_version(history.dedupe_latest(self._movements(seen), KEY, VERSION))
         self._commit(load, ranked)
         return self.table()
 

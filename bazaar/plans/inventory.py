@@ -369,8 +369,26 @@ def dim_inventory_history(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def point_in_time(history: DataFrame, probes: DataFrame, key: str = "product_id", at: str = "probe_date") -> DataFrame:
+    """The history row valid at each probe: equi-join on ``key`` plus
+    ``valid_from <= at <= valid_to``.  Intervals of one key never overlap, so
+    each probe matches at most one version; the join is an equi-join with a
+    range filter, never a cross product."""
+    h = history.alias("h")
+    p = probes.select(F.col(key).alias("__pk"), F.col(at).alias(at)).alias("p")
+    cond = (F.col(f"h.{key}") == F.col("p.__pk")) & (F.col("h.valid_from") <= F.col(f"p.{at}")) & (
+        F.col(f"p.{at}") <= F.col("h.valid_to")
+    )
+    return h.join(p, cond, "inner").select(F.col(f"p.{at}").alias(at), "h.*")
+
+
 def point_in_time_inventory(history: DataFrame, probe_date: Date = "2024-10-15") -> DataFrame:
-    """Each product's history row valid on ``probe_date``."""
+    """Each product's history row valid on ``probe_date``.
+
+    A single date probes every product, so this filters the history directly
+    (the intervals of one product never overlap); ``point_in_time`` takes a
+    table of (product, date) probes instead.
+    """
     probe = lit_date(probe_date)
     return history.where((F.col("valid_from") <= probe) & (probe <= F.col("valid_to"))).select(
         probe.alias("probe_date"),
@@ -753,6 +771,7 @@ __all__ = [
     "low_stock_alert",
     "moving_average_forecast",
     "movements_base",
+    "point_in_time",
     "point_in_time_inventory",
     "primary_suppliers",
     "rpt_inventory_anomalies",
