@@ -111,14 +111,7 @@ class IncrementalMovements:
 
 def _ranked_with_version(movements: DataFrame) -> DataFrame:
     """Movements with recency rank, keeping ``ingested_at`` for later merges."""
-    ranked = position_in_group(
-        movements,
-        by=["product_id"],
-        coarse="transaction_date",
-        fine=[F.col("transaction_id").desc(), F.col("ingested_at").desc()],
-        out="transaction_recency_rank",
-        descending=True,
-    )
+    ranked = position_in_group(movements, ["product_id"], inventory.recency_order(), "transaction_recency_rank")
     return ranked.select(*inventory.MOVEMENT_COLUMNS, VERSION)
 
 

@@ -29,8 +29,7 @@ from bazaar.functions import (
     trim_spaces,
     week_start,
 )
-from bazaar.operators.scan import position_in_group, running_total
-from bazaar.operators.stats import value_bucket
+from bazaar.operators.scan import position_in_group, prefix_sum
 from bazaar.plans import silver
 from bazaar.plans import sqltext as sql
 from bazaar.plans.silver import AS_OF, Date
@@ -44,6 +43,17 @@ HOLIDAYS = ("2024-01-01", "2024-05-27", "2024-07-04", "2024-09-02", "2024-11-28"
 VELOCITY_DAYS = 30
 
 
+
+def ledger_order() -> list[Column]:
+    """Ledger order for running balances: date (NULL last), id, load time."""
+    return [F.col("transaction_date").asc_nulls_last(), F.col("transaction_id").asc(), F.col("ingested_at").asc()]
+
+
+def recency_order() -> list[Column]:
+    """Newest first: date descending (NULL last), then id and load time descending."""
+    return [F.col("transaction_date").desc_nulls_last(), F.col("transaction_id").desc(), F.col("ingested_at").desc()]
+
+
 # ---------------------------------------------------------------- suppliers
 
 
@@ -174,14 +184,14 @@ def clean_ledger(txns: DataFrame) -> DataFrame:
 def stg_inventory_transactions(txns: DataFrame) -> DataFrame:
     """Cleaned ledger with the running stock balance per product.
 
-    The balance orders rows by date (NULL last), id and load time; it is a
-    two-level running total, so no product's whole history meets in one task.
+    The balance orders rows by date (NULL last), id and load time.  It is a
+    range-partitioned prefix scan, so no product's history, however large,
+    meets in one task.
     """
-    return running_total(
+    return prefix_sum(
         clean_ledger(txns),
         by=["product_id"],
-        coarse="transaction_date",
-        fine=[F.col("transaction_id").asc(), F.col("ingested_at").asc()],
+        order=ledger_order(),
         value=F.col("quantity"),
         out="running_inventory_balance",
     )
@@ -232,14 +242,7 @@ MOVEMENT_COLUMNS = (
 def with_recency_rank(movements: DataFrame) -> DataFrame:
     """Add the per-product position, newest first (date desc, NULL dates last,
     then id desc, then load time desc)."""
-    ranked = position_in_group(
-        movements,
-        by=["product_id"],
-        coarse="transaction_date",
-        fine=[F.col("transaction_id").desc(), F.col("ingested_at").desc()],
-        out="transaction_recency_rank",
-        descending=True,
-    )
+    ranked = position_in_group(movements, ["product_id"], recency_order(), "transaction_recency_rank")
     return ranked.select(*MOVEMENT_COLUMNS)
 
 
@@ -464,8 +467,8 @@ def abc_analysis(health: DataFrame, stg_products: DataFrame) -> DataFrame:
     """A/B/C class by share of current inventory value held by higher-valued
     products (A below 20 %, B below 50 %, else C).
 
-    The cumulative value is a two-level running total: value buckets first,
-    then products inside a bucket, so no single task orders the whole catalog.
+    The cumulative value is a range-partitioned prefix scan, so no single task
+    orders the whole catalog.
     """
     costs = stg_products.select("product_id", F.col("cost").alias("p_cost"))
     valued = health.select("product_id", "quantity_on_hand").join(costs, "product_id", "left").select(
@@ -474,18 +477,18 @@ def abc_analysis(health: DataFrame, stg_products: DataFrame) -> DataFrame:
             "inventory_value"
         ),
     )
-    valued = materialize(valued.withColumn("__vb", value_bucket(F.col("inventory_value"))))
-    cum = running_total(
+    valued = materialize(valued)
+    cents = (F.col("inventory_value") * 100).cast("long")
+    cum = prefix_sum(
         valued,
         by=[],
-        coarse="__vb",
-        fine=[F.col("inventory_value").desc_nulls_last(), F.col("product_id").asc()],
-        value=F.col("inventory_value"),
-        out="__through",
-        descending=True,
+        order=[F.col("inventory_value").desc_nulls_last(), F.col("product_id").asc()],
+        value=cents,
+        out="__through_cents",
     )
     total = valued.agg(F.coalesce(F.sum("inventory_value"), F.lit(0)).alias("__total"))
-    before = F.col("__through") - F.coalesce(F.col("inventory_value"), F.lit(0))
+    through = (F.col("__through_cents").cast(T.DecimalType(38, 0)) / 100).cast(T.DecimalType(38, 2))
+    before = through - F.coalesce(F.col("inventory_value"), F.lit(0))
     t = F.col("__total")
     joined = cum.crossJoin(F.broadcast(total))
     return joined.select(
