@@ -23,8 +23,11 @@ from bazaar.functions.numeric import (
     exact_ratio,
     flag,
     money,
+    money_mean,
+    money_sum,
     round_half_up,
     safe_ratio,
+    to_cents,
 )
 from bazaar.functions.text import (
     clean_label,
@@ -60,6 +63,8 @@ __all__ = [
     "lit_ts",
     "matched_words",
     "money",
+    "money_mean",
+    "money_sum",
     "month_start",
     "round_half_up",
     "safe_ratio",
@@ -67,6 +72,7 @@ __all__ = [
     "snake_label",
     "surrogate_key",
     "title_case",
+    "to_cents",
     "trim_spaces",
     "week_start",
     "whole_word_pattern",

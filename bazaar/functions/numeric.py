@@ -84,3 +84,25 @@ def days_of_supply(quantity: Column | str, daily_units: Column | str) -> Column:
     q = _col(quantity).cast(T.DecimalType(20, 0))
     d = _col(daily_units)
     return F.when(d > 0, F.round(q / d, 1).cast(dec(1)))
+
+
+def to_cents(c: Column | str) -> Column:
+    """A 2-place amount as a whole number of cents (exact)."""
+    return (_col(c).cast(MONEY) * F.lit(100).cast(T.DecimalType(3, 0))).cast(T.LongType())
+
+
+def money_sum(c: Column | str) -> Column:
+    """Exact sum of a 2-place amount, added up as ``long`` cents.
+
+    Summing ``decimal(18,2)`` directly widens to ``decimal(28,2)``, past the
+    18-digit limit of Spark's long-backed decimals, so every addition would
+    run on ``BigDecimal``; integer cents keep the aggregation buffer a primitive.
+    """
+    return (F.sum(to_cents(c)).cast(T.DecimalType(20, 0)) / F.lit(100).cast(T.DecimalType(3, 0))).cast(MONEY)
+
+
+def money_mean(c: Column | str, places: int) -> Column:
+    """Mean of the non-NULL values of a 2-place amount, rounded half away from
+    zero to ``places``; NULL when there are none."""
+    n = F.count(_col(c))
+    return F.when(n > 0, exact_ratio(F.sum(to_cents(c)), n * 100, places, scale=0)).cast(dec(places))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from bazaar.plans import silver
 from bazaar.plans import sqltext as sql
-from bazaar.functions import MONEY, month_start, snake_label, surrogate_key, title_case, trim_spaces
+from bazaar.functions import money_sum, month_start, snake_label, surrogate_key, title_case, trim_spaces
 
 MAX_DEPTH = 10
 
@@ -67,7 +67,7 @@ def rpt_sales_by_category(dim: DataFrame, stg_products: DataFrame, stg_lines: Da
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
             F.sum("quantity").alias("total_units_sold"),
-            F.sum("line_total").cast(MONEY).alias("total_revenue"),
+            money_sum("line_total").alias("total_revenue"),
         )
     )
     groups = dim.select("category_name", "department").distinct()
@@ -93,7 +93,7 @@ def rpt_category_sales_by_month(
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
             F.sum("quantity").alias("total_units_sold"),
-            F.sum("line_total").cast(MONEY).alias("total_revenue"),
+            money_sum("line_total").alias("total_revenue"),
         )
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.functions import MONEY, dec, exact_ratio, lit_date, safe_ratio
+from bazaar.functions import MONEY, dec, exact_ratio, lit_date, money_mean, money_sum, safe_ratio
 from bazaar.operators.stats import approx_percentiles, exact_percentiles, null_safe_join
 from bazaar.plans import silver
 from bazaar.plans import sqltext as sql
@@ -76,8 +76,8 @@ def customer_order_history(stg_orders: DataFrame) -> DataFrame:
     """
     per_order = stg_orders.groupBy("customer_id", "order_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum("total_amount").alias("revenue"),
-        F.sum("discount_amount").alias("discounts"),
+        money_sum("total_amount").alias("revenue"),
+        money_sum("discount_amount").alias("discounts"),
         F.max("is_completed").alias("completed"),
         F.max("is_cancelled").alias("cancelled"),
         F.max("has_discount").alias("discounted"),
@@ -89,9 +89,9 @@ def customer_order_history(stg_orders: DataFrame) -> DataFrame:
         F.count_if("completed").alias("completed_orders"),
         F.count_if("cancelled").alias("cancelled_orders"),
         F.count_if("discounted").alias("orders_with_discount"),
-        F.sum("revenue").alias("lifetime_revenue"),
+        money_sum("revenue").alias("lifetime_revenue"),
         F.sum("rows").alias("order_rows"),
-        F.sum("discounts").alias("total_discounts_received"),
+        money_sum("discounts").alias("total_discounts_received"),
         F.min("first_date").alias("first_order_date"),
         F.max("last_date").alias("most_recent_order_date"),
     )
@@ -303,15 +303,15 @@ def rpt_customer_metrics(dim: DataFrame) -> DataFrame:
         F.sum("total_orders").alias("total_orders"),
         F.sum("completed_orders").alias("completed_orders"),
         F.sum("cancelled_orders").alias("cancelled_orders"),
-        F.sum("lifetime_revenue").cast(MONEY).alias("total_revenue"),
-        _mean("lifetime_revenue", 2).alias("avg_customer_lifetime_value"),
+        money_sum("lifetime_revenue").alias("total_revenue"),
+        money_mean("lifetime_revenue", 2).alias("avg_customer_lifetime_value"),
         _mean("avg_order_value", 2, scale=6).alias("avg_order_value"),
         _mean("customer_tenure_days", 0, scale=0).alias("avg_tenure_days"),
         _mean("days_since_last_order", 0, scale=0).alias("avg_days_since_last_order"),
         _mean("customer_age", 1, scale=0).alias("avg_customer_age"),
         F.sum("orders_with_discount").alias("total_orders_with_discount"),
-        F.sum("total_discounts_received").cast(MONEY).alias("total_discount_amount"),
-        _mean("total_discounts_received", 2).alias("avg_discount_per_customer"),
+        money_sum("total_discounts_received").alias("total_discount_amount"),
+        money_mean("total_discounts_received", 2).alias("avg_discount_per_customer"),
         _pct_of_rows("has_purchased").alias("pct_customers_purchased"),
         _pct_of_rows("has_cancelled_order").alias("pct_customers_with_cancellation"),
         _pct_of_rows("uses_discounts").alias("pct_customers_using_discounts"),
@@ -377,17 +377,17 @@ def product_sales(completed_lines: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("unique_customers"),
         F.count_distinct(F.when(F.col("has_discount"), F.col("order_item_id"))).alias("discounted_line_items"),
         F.sum("quantity").alias("total_units_sold"),
-        F.sum("line_total").cast(MONEY).alias("gross_revenue"),
-        F.sum("discount_applied").cast(MONEY).alias("total_discounts_given"),
-        F.sum("line_total_after_discount").cast(MONEY).alias("net_revenue"),
-        F.sum("estimated_cost").cast(MONEY).alias("total_estimated_cost"),
-        F.sum("estimated_profit").cast(MONEY).alias("total_estimated_profit"),
-        _mean("unit_price", 2).alias("avg_selling_price"),
-        _mean("line_total_after_discount", 2).alias("avg_line_value"),
+        money_sum("line_total").alias("gross_revenue"),
+        money_sum("discount_applied").alias("total_discounts_given"),
+        money_sum("line_total_after_discount").alias("net_revenue"),
+        money_sum("estimated_cost").alias("total_estimated_cost"),
+        money_sum("estimated_profit").alias("total_estimated_profit"),
+        money_mean("unit_price", 2).alias("avg_selling_price"),
+        money_mean("line_total_after_discount", 2).alias("avg_line_value"),
         _mean("quantity", 2, scale=0).alias("avg_quantity_per_order"),
-        _mean("estimated_profit_margin_pct", 2).alias("avg_profit_margin_pct"),
-        _mean("discount_percentage", 2).alias("avg_discount_percentage"),
-        F.sum("estimated_profit_margin_pct").alias("__margin_sum"),
+        money_mean("estimated_profit_margin_pct", 2).alias("avg_profit_margin_pct"),
+        money_mean("discount_percentage", 2).alias("avg_discount_percentage"),
+        money_sum("estimated_profit_margin_pct").alias("__margin_sum"),
         F.count("estimated_profit_margin_pct").alias("__margin_n"),
         F.count_if("has_discount").alias("__discounted_lines"),
         F.count_if("is_bulk_purchase").alias("__bulk_lines"),

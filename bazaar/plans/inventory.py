@@ -24,6 +24,8 @@ from bazaar.functions import (
     exact_ratio,
     flag,
     lit_date,
+    money_mean,
+    money_sum,
     safe_ratio,
     surrogate_key,
     trim_spaces,
@@ -137,16 +139,13 @@ def dim_suppliers(stg_suppliers: DataFrame, stg_links: DataFrame, as_of: Date =
     """Suppliers with products supplied, mean link margin, tenure and tier."""
     per_supplier = stg_links.groupBy("supplier_id").agg(
         F.count_distinct("product_id").alias("total_products_supplied"),
-        F.sum("margin_percentage").alias("margin_sum"),
-        F.count("margin_percentage").alias("margin_n"),
+        money_mean("margin_percentage", 2).alias("avg_margin_percentage"),
     )
     joined = stg_suppliers.join(per_supplier, "supplier_id", "left")
     return joined.select(
         *stg_suppliers.columns,
         F.coalesce(F.col("total_products_supplied"), F.lit(0).cast("long")).alias("total_products_supplied"),
-        F.when(F.col("margin_n") > 0, exact_ratio("margin_sum", "margin_n", 2)).cast(MONEY).alias(
-            "avg_margin_percentage"
-        ),
+        "avg_margin_percentage",
         F.datediff(lit_date(as_of), F.col("contract_start_date")).cast("int").alias("days_as_supplier"),
         supplier_tier(F.col("is_preferred"), F.col("reliability_score")).alias("supplier_tier"),
     )
@@ -513,13 +512,12 @@ def rpt_supplier_performance(
     reliability, value rank and margin against the supplier average."""
     links = stg_links.groupBy("supplier_id").agg(
         F.count_distinct("product_id").alias("total_products_supplied"),
-        F.sum("margin_percentage").alias("margin_sum"),
-        F.count("margin_percentage").alias("margin_n"),
+        money_mean("margin_percentage", 2).alias("avg_margin"),
     )
     restocks = (
         movements.where((F.col("transaction_type") == "restock") & F.col("supplier_id").isNotNull())
         .groupBy("supplier_id")
-        .agg(F.sum("transaction_value").alias("restock_value"))
+        .agg(money_sum("transaction_value").alias("restock_value"))
     )
     stockouts_per_product = (
         snapshots.where(F.col("quantity_available") == 0).groupBy("product_id").agg(F.count(F.lit(1)).alias("so"))
@@ -538,7 +536,7 @@ def rpt_supplier_performance(
         .join(stockouts, "supplier_id", "left")
     )
     value = F.coalesce(F.col("restock_value"), F.lit(0)).cast(MONEY)
-    avg_margin = F.when(F.col("margin_n") > 0, exact_ratio("margin_sum", "margin_n", 2)).cast(MONEY)
+    avg_margin = F.col("avg_margin")
     shaped = base.select(
         "supplier_id",
         "supplier_name",

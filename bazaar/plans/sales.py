@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.functions import MONEY, cents_to_dollars, dec, exact_ratio, safe_ratio
+from bazaar.functions import MONEY, cents_to_dollars, dec, money_mean, money_sum, safe_ratio
 from bazaar.plans import gold, silver
 from bazaar.plans import sqltext as sql
 
@@ -14,7 +14,7 @@ from bazaar.plans import sqltext as sql
 def rpt_monthly_sales(stg_orders: DataFrame) -> DataFrame:
     """Revenue, distinct orders and mean order value per ``YYYY-MM``, all statuses."""
     agg = stg_orders.groupBy("order_year_month").agg(
-        F.sum("total_amount").alias("revenue"),
+        money_sum("total_amount").alias("revenue"),
         F.count_distinct("order_id").alias("order_count"),
     )
     return agg.select(
@@ -31,10 +31,9 @@ def dim_products(stg_products: DataFrame, fct_lines: DataFrame) -> DataFrame:
         fct_lines.where(F.col("is_completed"))
         .groupBy("product_id")
         .agg(
-            F.sum("line_total_after_discount").alias("net"),
+            money_sum("line_total_after_discount").alias("net"),
             F.sum("quantity").alias("units"),
-            F.sum("discount_percentage").alias("dp_sum"),
-            F.count("discount_percentage").alias("dp_n"),
+            money_mean("discount_percentage", 2).alias("avg_dp"),
         )
     )
     joined = stg_products.join(sales, "product_id", "left")
@@ -43,7 +42,7 @@ def dim_products(stg_products: DataFrame, fct_lines: DataFrame) -> DataFrame:
         *keep,
         F.coalesce(F.col("net"), F.lit(0)).cast(MONEY).alias("total_sales"),
         F.coalesce(F.col("units"), F.lit(0).cast("long")).alias("total_units"),
-        F.when(F.col("dp_n") > 0, exact_ratio("dp_sum", "dp_n", 2)).cast(MONEY).alias("avg_discount_percentage"),
+        F.col("avg_dp").alias("avg_discount_percentage"),
     )
 
 
@@ -51,8 +50,8 @@ def rpt_campaign_summary(stg_campaigns: DataFrame) -> DataFrame:
     """Campaign roll-up per (type, status) with blended rates."""
     agg = stg_campaigns.groupBy("campaign_type", "campaign_status").agg(
         F.count(F.lit(1)).alias("campaign_count"),
-        F.sum("budget").cast(MONEY).alias("total_budget"),
-        F.sum("spend").cast(MONEY).alias("total_spend"),
+        money_sum("budget").alias("total_budget"),
+        money_sum("spend").alias("total_spend"),
         F.sum("impressions").alias("total_impressions"),
         F.sum("clicks").alias("total_clicks"),
         F.sum("conversions").alias("total_conversions"),
