@@ -485,12 +485,12 @@ def abc_analysis(health: DataFrame, stg_products: DataFrame) -> DataFrame:
         value=cents,
         out="__through_cents",
     )
-    total = valued.agg(F.coalesce(F.sum("inventory_value"), F.lit(0)).alias("__total"))
+    # The grand total is one number: fetched once and used as a literal.
+    grand = valued.agg(money_sum("inventory_value")).first()[0]
+    t = F.lit(grand if grand is not None else 0).cast(T.DecimalType(38, 2))
     through = (F.col("__through_cents").cast(T.DecimalType(38, 0)) / 100).cast(T.DecimalType(38, 2))
     before = through - F.coalesce(F.col("inventory_value"), F.lit(0))
-    t = F.col("__total")
-    joined = cum.crossJoin(F.broadcast(total))
-    return joined.select(
+    return cum.select(
         "product_id",
         "inventory_value",
         F.when(t != 0, (before.cast(T.DecimalType(38, 2)) / t.cast(T.DecimalType(38, 2))).cast(T.DoubleType()))
