@@ -76,14 +76,11 @@ def flag(predicate: Column) -> Column:
     return F.coalesce(predicate, F.lit(False))
 
 
-def days_of_supply(quantity: Column | str, daily_units: Column | str) -> Column:
-    """Stock divided by daily sales, one place; NULL unless sales are positive.
-
-    ``daily_units`` is an exact decimal quantity such as ``units / 30``.
-    """
-    q = _col(quantity).cast(T.DecimalType(20, 0))
-    d = _col(daily_units)
-    return F.when(d > 0, F.round(q / d, 1).cast(dec(1)))
+def days_of_supply(quantity: Column | str, units_sold: Column | str, days: int) -> Column:
+    """Stock divided by daily sales (``units_sold / days``), rounded half away
+    from zero to one place; NULL unless sales are positive.  Computed as
+    ``days * quantity / units_sold`` so no rounded daily rate is divided."""
+    return F.when(_col(units_sold) > 0, exact_ratio(quantity, units_sold, 1, factor=days, scale=0)).cast(dec(1))
 
 
 def to_cents(c: Column | str) -> Column:

@@ -13,7 +13,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bazaar.functions import as_date
 from bazaar.operators import quality
@@ -23,11 +22,6 @@ from bazaar.session import checkpoint_dir
 
 log = logging.getLogger(__name__)
 
-COUNT_SCHEMA = T.StructType(
-    [T.StructField("table_name", T.StringType(), False), T.StructField("row_count", T.LongType(), False)]
-)
-
-
 def _counts(spark: SparkSession, written: list[tuple[str, str]]) -> DataFrame:
     """Lazy ``(table_name, row_count)`` over the written copies."""
     parts = [

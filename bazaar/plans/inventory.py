@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from bazaar.functions import (
     MONEY,
     clean_label,
+    days_of_supply,
     dec,
     exact_ratio,
     flag,
@@ -278,10 +279,7 @@ def sales_velocity(
 
 
 def _supply_days(available: Column, total_sold: Column, days: int = VELOCITY_DAYS) -> Column:
-    """available / (total_sold / days), one place, NULL unless sales are positive."""
-    return F.when(
-        total_sold > 0, exact_ratio(available, total_sold, 1, factor=days, scale=0)
-    ).cast(dec(1))
+    return days_of_supply(available, total_sold, days)
 
 
 # ---------------------------------------------------------------- snapshots
