@@ -91,11 +91,9 @@ def stg_marketing_campaigns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw row the staging filters drop, with the first rule it breaks."""
-    raw = RawTables(spark, root)
-    return silver.staging_rejected_rows(
-        {name: raw[name] for name in ("raw_customers", "raw_orders", "raw_order_items", "raw_products", "marketing_campaigns")}
-    )
+    """Every raw row the staging filters drop, with the first rule it breaks,
+    written to the quarantine table in the warehouse."""
+    return builds.quarantine_rejected_rows(spark, root, warehouse_root(spark))
 
 
 # --------------------------------------------------------------------- gold

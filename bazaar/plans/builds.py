@@ -68,6 +68,21 @@ def ingest_raw_sources(spark: SparkSession, source_root: str, target_root: str)
     return out
 
 
+# --------------------------------------------------------------- quarantine
+
+
+def quarantine_rejected_rows(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
+    """Write every raw row the five staging filters drop, with the first rule
+    it breaks, to the quarantine table ``<target_root>/quarantine/staging_rejected_rows``
+    (replacing the previous copy) and return the written rows."""
+    raw = RawTables(spark, source_root)
+    rejected = silver.staging_rejected_rows(
+        {name: raw[name] for name in ("raw_customers", "raw_orders", "raw_order_items", "raw_products", "marketing_campaigns")}
+    )
+    write_table(rejected, target_root, "staging_rejected_rows", "quarantine")
+    return read_table(spark, target_root, "staging_rejected_rows", "quarantine")
+
+
 # ------------------------------------------------------------------ commerce
 
 COMMERCE_ORDER: tuple[tuple[str, str, tuple[str, ...]], ...] = (
