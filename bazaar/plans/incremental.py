@@ -96,6 +96,11 @@ class IncrementalMovements:
         self._commit(load, _ranked_with_version(merged))
         return True
 
+    def start_from(self, load: int, target: DataFrame) -> None:
+        """Commit ``target`` (movement columns plus ``ingested_at``) as the state
+        after ``load``, e.g. a one-pass replay of the loads up to it."""
+        self._commit(load, target.select(*inventory.MOVEMENT_COLUMNS, VERSION))
+
     def run(self, loads: Iterable[tuple[int, DataFrame]]) -> DataFrame | None:
         """Merge each ``(load, seen rows)`` in order; committed loads are skipped."""
         for load, seen in loads:
@@ -116,10 +121,16 @@ def _ranked_with_version(movements: DataFrame) -> DataFrame:
 
 
 def replayed_movements(
-    loads: DataFrame, load_col: str, stg_products: DataFrame, primaries: DataFrame, lookback_days: int = 0
+    loads: DataFrame,
+    load_col: str,
+    stg_products: DataFrame,
+    primaries: DataFrame,
+    lookback_days: int = 0,
+    keep_version: bool = False,
 ) -> DataFrame:
     """The target after merging every load of ``loads`` in ``load_col`` order,
-    computed in one pass (see ``history.replay_taken_rows``)."""
+    computed in one pass (see ``history.replay_taken_rows``).  With
+    ``keep_version`` the ``ingested_at`` column is kept, as stored targets do."""
     taken = history.replay_taken_rows(loads, load_col, CURSOR, KEY, VERSION, lookback_days)
     moves = inventory.movements_base(inventory.clean_ledger(taken.drop(load_col)), stg_products, primaries)
-    return inventory.with_recency_rank(moves)
+    return _ranked_with_version(moves) if keep_version else inventory.with_recency_rank(moves)
