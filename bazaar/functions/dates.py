@@ -21,12 +21,17 @@ def as_timestamp(value: str | dt.datetime) -> dt.datetime:
 
 
 def lit_date(value: str | dt.date) -> Column:
-    return F.lit(as_date(value))
+    """A date literal, built from text like ``lit_ts``."""
+    return F.lit(as_date(value).isoformat()).cast("date")
 
 
 def lit_ts(value: str | dt.datetime) -> Column:
-    """A zone-less timestamp literal."""
-    return F.lit(as_timestamp(value)).cast("timestamp_ntz")
+    """A zone-less timestamp literal.
+
+    Built from text, because a Python ``datetime`` literal passes through the
+    process and session time zones before it becomes zone-less.
+    """
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bazaar.functions import lit_ts
+
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
     """Non-NULL values of ``col`` seen on more than one row, with counts."""
@@ -150,11 +152,11 @@ def freshness(
 ) -> DataFrame:
     """Newest record time per source, its age in whole hours and a status."""
     parts = []
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
+    as_of_lit = lit_ts(as_of)
     for table, col, df in sources:
         newest = df.agg(F.max(F.col(col).cast("timestamp_ntz")).alias("newest_at"))
-        secs = F.unix_micros(as_of_lit.cast("timestamp")) - F.unix_micros(F.col("newest_at").cast("timestamp"))
-        age = F.floor(secs / F.lit(3_600_000_000)).cast("long")
+        secs = F.timestamp_diff("SECOND", F.col("newest_at"), as_of_lit)
+        age = F.floor(secs / F.lit(3600)).cast("long")
         parts.append(
             newest.select(
                 F.lit(table).alias("source_table"),

@@ -44,7 +44,7 @@ def _filler(dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DateType):
         return F.lit(dt.date(1970, 1, 1))
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.lit(dt.datetime(1970, 1, 1)).cast(dtype)
+        return F.lit("1970-01-01 00:00:00").cast(dtype)
     if isinstance(dtype, T.StringType):
         return F.lit("")
     if isinstance(dtype, T.BooleanType):

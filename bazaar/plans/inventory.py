@@ -618,7 +618,7 @@ def inventory_rule_anomalies(
         F.abs(q) * 10 * F.col("oh_n") > F.col("oh_sum")
     )
     day = F.col("transaction_date")
-    weekend = F.dayofweek(day).isin(1, 7) | day.isin(*[dt.date.fromisoformat(h) for h in holidays])
+    weekend = F.dayofweek(day).isin(1, 7) | day.isin(*[lit_date(h) for h in holidays])
     cost = F.col("unit_cost")
     unusual = (F.col("c_n") > 0) & (F.abs(cost * F.col("c_n") - F.col("c_sum")) * 4 > F.col("c_sum"))
     ledger_table, snapshot_table = "stg_inventory_transactions", "stg_inventory_snapshots"
