@@ -77,7 +77,8 @@ def exact_percentiles(
         .withColumn("__bstart", F.col("__bend") - F.col("__bcnt"))
         .withColumn("__n", F.sum("__bcnt").over(Window.partitionBy(*by)))
     )
-    # Wanted 0-based ranks per group and percentile.
+    # Wanted 0-based ranks per group and percentile; each group's first bucket
+    # (bstart = 0) carries its size, so no separate pass over the groups.
     prob_rows = F.explode(
         F.array(
             *[
@@ -86,54 +87,46 @@ def exact_percentiles(
             ]
         )
     )
-    groups = buckets.select(*by, "__n").distinct().select(*by, "__n", prob_rows.alias("__pr"))
+    firsts = buckets.where(F.col("__bstart") == 0).select(*by, "__n", prob_rows.alias("__pr"))
     pos = (F.col("__pr.p") * (F.col("__n") - 1).cast(T.DecimalType(20, 0))).cast(T.DecimalType(30, 6))
-    targets = groups.select(
+    targets = firsts.select(
         *by,
         F.col("__pr.pi").alias("__pi"),
         pos.alias("__pos"),
         F.floor(pos).cast("long").alias("__lo"),
         F.ceil(pos).cast("long").alias("__hi"),
     )
-    wanted = targets.select(*by, "__pi", F.explode(F.array("__lo", "__hi")).alias("__rank")).distinct()
+    wanted = targets.select("*", F.explode(F.array_distinct(F.array("__lo", "__hi"))).alias("__rank"))
     # Buckets holding a wanted rank.
-    hit_buckets = null_safe_join(wanted, buckets, by).where(
+    hit = null_safe_join(wanted, buckets.select(*by, "__bucket", "__bstart", "__bend"), by).where(
         (F.col("__rank") >= F.col("__bstart")) & (F.col("__rank") < F.col("__bend"))
     )
-    hit_keys = hit_buckets.select(*by, "__bucket", "__bstart").distinct()
+    hit_keys = hit.select(*by, "__bucket", "__bstart").distinct()
     # Rank the distinct values inside the hit buckets only.
     w_val = Window.partitionBy(*by, "__bucket").orderBy(value)
     sliced = (
         null_safe_join(counts, hit_keys, by + ["__bucket"])
         .withColumn("__vend", F.col("__bstart") + F.sum("__cnt").over(w_val.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("__vstart", F.col("__vend") - F.col("__cnt"))
+        .select(*by, "__bucket", "__vstart", "__vend", F.col(value).alias("__v"))
     )
-    picked = null_safe_join(wanted, sliced, by).where(
+    picked = null_safe_join(hit.drop("__bstart", "__bend"), sliced, by + ["__bucket"]).where(
         (F.col("__rank") >= F.col("__vstart")) & (F.col("__rank") < F.col("__vend"))
-    ).select(*by, "__pi", "__rank", F.col(value).alias("__v"))
-    # Interpolate: lo + (hi - lo) * (pos - floor(pos)).
-    lo = picked.withColumnRenamed("__rank", "__lo").withColumnRenamed("__v", "__vlo")
-    hi = picked.withColumnRenamed("__rank", "__hi").withColumnRenamed("__v", "__vhi")
-    exact = T.DecimalType(38, value_scale + 6)
-    result = (
-        null_safe_join(null_safe_join(targets, lo, by + ["__pi", "__lo"]), hi, by + ["__pi", "__hi"])
-        .select(
-            *by,
-            "__pi",
-            F.round(
-                F.col("__vlo").cast(exact)
-                + (F.col("__vhi").cast(exact) - F.col("__vlo").cast(exact))
-                * (F.col("__pos") - F.col("__lo").cast(T.DecimalType(20, 0))).cast(T.DecimalType(10, 6)),
-                places,
-            )
-            .cast(T.DecimalType(18, places))
-            .alias("__pv"),
-        )
     )
-    pivoted = result.groupBy(*by).agg(
+    # Interpolate: lo + (hi - lo) * (pos - floor(pos)), in exact decimals.
+    ends = picked.groupBy(*by, "__pi", "__pos", "__lo").agg(
+        F.max(F.when(F.col("__rank") == F.col("__lo"), F.col("__v"))).alias("__vlo"),
+        F.max(F.when(F.col("__rank") == F.col("__hi"), F.col("__v"))).alias("__vhi"),
+    )
+    exact = T.DecimalType(38, value_scale + 6)
+    frac = (F.col("__pos") - F.col("__lo").cast(T.DecimalType(20, 0))).cast(T.DecimalType(10, 6))
+    interpolated = F.round(
+        F.col("__vlo").cast(exact) + (F.col("__vhi").cast(exact) - F.col("__vlo").cast(exact)) * frac, places
+    ).cast(T.DecimalType(18, places))
+    result = ends.select(*by, "__pi", interpolated.alias("__pv"))
+    return result.groupBy(*by).agg(
         *[F.max(F.when(F.col("__pi") == i, F.col("__pv"))).alias(name) for i, name in enumerate(names)]
     )
-    return pivoted
 
 
 def approx_percentiles(
