@@ -163,11 +163,24 @@ def rpt_customer_review_activity(fct: DataFrame, stg_customers: DataFrame, as_of
 
 
 def reviews_needing_response(stg: DataFrame, keywords: tuple[str, ...] = RESPONSE_KEYWORDS) -> DataFrame:
-    """Reviews whose title or text holds a keyword as a whole word, any case."""
-    matched = matched_words([F.col("review_title"), F.col("review_text")], keywords)
-    return stg.select(
-        "review_id", "product_id", "customer_id", "rating", "review_date", matched.alias("matched_keywords")
-    ).where(F.col("matched_keywords").isNotNull())
+    """Reviews whose title or text holds a keyword as a whole word, any case.
+
+    A plain substring test on the lower-cased text first drops the reviews
+    that cannot match, so the whole-word regular expressions only run on the
+    few candidates.
+    """
+    texts = [F.col("review_title"), F.col("review_text")]
+    candidate = F.lit(False)
+    for text in texts:
+        lowered = F.lower(text)
+        for word in keywords:
+            candidate = candidate | F.coalesce(lowered.contains(word.lower()), F.lit(False))
+    matched = matched_words(texts, keywords)
+    return (
+        stg.where(candidate)
+        .select("review_id", "product_id", "customer_id", "rating", "review_date", matched.alias("matched_keywords"))
+        .where(F.col("matched_keywords").isNotNull())
+    )
 
 
 def review_velocity(stg: DataFrame) -> DataFrame:
