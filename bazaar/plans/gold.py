@@ -220,11 +220,14 @@ def fct_order_items(
     p = stg_products.select(
         "product_id", "product_name", "product_category", "product_subcategory", "brand", "price", "cost"
     ).alias("p")
-    c = stg_customers.select("customer_id", "first_name", "last_name", "acquisition_channel").alias("c")
-    joined = (
-        li.join(o, F.col("li.order_id") == F.col("o.order_id"), "inner")
-        .join(p, F.col("li.product_id") == F.col("p.product_id"), "inner")
-        .join(c, F.col("o.customer_id") == F.col("c.customer_id"), "left")
+    c = stg_customers.select(
+        F.col("customer_id").alias("c_customer_id"), "first_name", "last_name", "acquisition_channel"
+    )
+    # Customers attach to orders first (an order-sized join), so the line rows,
+    # the largest input, are shuffled once, on order_id.
+    o = o.join(c, F.col("o.customer_id") == F.col("c_customer_id"), "left").alias("o")
+    joined = li.join(o, F.col("li.order_id") == F.col("o.order_id"), "inner").join(
+        p, F.col("li.product_id") == F.col("p.product_id"), "inner"
     )
     qty = F.col("li.quantity")
     net = F.col("li.line_total_after_discount")
@@ -240,9 +243,9 @@ def fct_order_items(
         "p.product_category",
         "p.product_subcategory",
         "p.brand",
-        F.col("c.first_name").alias("customer_first_name"),
-        F.col("c.last_name").alias("customer_last_name"),
-        F.col("c.acquisition_channel").alias("customer_acquisition_channel"),
+        F.col("o.first_name").alias("customer_first_name"),
+        F.col("o.last_name").alias("customer_last_name"),
+        F.col("o.acquisition_channel").alias("customer_acquisition_channel"),
         "o.order_date",
         "o.order_status",
         "o.order_year",
