@@ -3,8 +3,8 @@ inventory reports built on them.
 
 The ledger grows with the business; suppliers, links and snapshots scale with
 the catalog.  Ledger-wide orderings (running balance, recency rank) use the
-two-level running total in ``bazaar.operators.scan`` so a best-selling product
-is spread over its days instead of landing in one task.  Per-product windows
+range-partitioned prefix scan in ``bazaar.operators.scan``, so a best-selling
+product is split across tasks instead of landing in one.  Per-product windows
 over snapshots or weekly rows see at most one row per product and week.
 """
 
