@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.functions import MONEY, dec, exact_ratio, lit_date, money_mean, money_sum, safe_ratio, to_cents
+from bazaar.operators.relational import sort_report
 from bazaar.operators.stats import approx_percentiles, exact_percentiles, null_safe_join
 from bazaar.plans import silver
 from bazaar.plans import sqltext as sql
@@ -294,7 +295,8 @@ COHORT_MEASURES = (
 
 
 def rpt_customer_metrics(dim: DataFrame) -> DataFrame:
-    """Cohort report per (segment, value tier, activity status, channel).
+    """Cohort report per (segment, value tier, activity status, channel),
+    highest total revenue first.
 
     The customer dimension feeds both the totals and the several passes of
     the exact percentiles, so its needed columns are checkpointed once.
@@ -328,7 +330,7 @@ def rpt_customer_metrics(dim: DataFrame) -> DataFrame:
     def rate(num: str) -> Column:
         return safe_ratio(F.col(num), F.col("total_orders"), 2, factor=100).cast(MONEY)
 
-    return joined.select(
+    report = joined.select(
         *keys,
         "customer_count",
         "total_orders",
@@ -352,6 +354,7 @@ def rpt_customer_metrics(dim: DataFrame) -> DataFrame:
         "pct_customers_using_discounts",
         "last_updated_at",
     )
+    return sort_report(report, "total_revenue", tiebreak=keys)
 
 
 def approx_revenue_percentiles(dim: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -431,7 +434,8 @@ def product_sales(completed_lines: DataFrame) -> DataFrame:
 
 
 def rpt_product_performance(stg_products: DataFrame, fct_lines: DataFrame) -> DataFrame:
-    """Per active product: completed sales, revenue, profit, discounts, tiers."""
+    """Per active product: completed sales, revenue, profit, discounts, tiers;
+    best net revenue first (unsold products, with NULL revenue, first)."""
     sales = product_sales(fct_lines.where(F.col("is_completed"))).alias("s")
     p = stg_products.alias("p")
     joined = p.join(sales, F.col("p.product_id") == F.col("s.product_id"), "left")
@@ -442,7 +446,7 @@ def rpt_product_performance(stg_products: DataFrame, fct_lines: DataFrame) -> Da
         .otherwise("low_margin")
     )
     lines = _zero(F.col("s.lines"), T.LongType())
-    return joined.select(
+    report = joined.select(
         F.col("p.product_id").alias("product_id"),
         "p.product_name",
         "p.product_category",
@@ -472,6 +476,7 @@ def rpt_product_performance(stg_products: DataFrame, fct_lines: DataFrame) -> Da
         (_zero(F.col("s.__bulk_lines"), T.LongType()) > 0).alias("has_bulk_purchases"),
         "s.last_updated_at",
     )
+    return sort_report(report, "net_revenue", tiebreak=["product_id"])
 
 
 def approx_product_reach(stg_products: DataFrame, fct_lines: DataFrame, rsd: float = 0.02) -> DataFrame:
