@@ -9,8 +9,6 @@ and filters still reach the Parquet reader.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,12 +41,19 @@ def _compatible(found: T.DataType, declared: T.DataType) -> bool:
     return False
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of a raw table: ``<root>/<name>.parquet`` or ``<root>/<name>``."""
-    file_path = f"{root.rstrip('/')}/{name}.parquet"
-    if "://" in root or os.path.exists(file_path):
-        return file_path
-    return f"{root.rstrip('/')}/{name}"
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Location of a raw table: ``<root>/<name>.parquet`` (file or folder) if
+    it exists, else the folder ``<root>/<name>``."""
+    base = root.rstrip("/")
+    with_suffix = f"{base}/{name}.parquet"
+    return with_suffix if _exists(spark, with_suffix) else f"{base}/{name}"
 
 
 def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFrame:
@@ -78,7 +83,7 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan raw table ``name`` under ``root`` with its declared schema."""
-    df = spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(spark, root, name))
     return conform(df, RAW_SCHEMAS[name], name)
 
 
