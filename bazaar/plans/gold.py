@@ -25,12 +25,15 @@ from bazaar.plans import sqltext as sql
 from bazaar.plans.silver import AS_OF, Date
 from bazaar.session import materialize
 
+# Labels of the customer segments, value tiers and activity statuses, and of the
+# product performance and margin tiers, in threshold order.
 SEGMENTS = ("never_purchased", "one_time", "occasional", "regular", "champion")
 VALUE_TIERS = ("no_value", "low_value", "medium_value", "high_value", "vip")
 ACTIVITY_STATUSES = ("never_ordered", "active", "at_risk", "churned")
 PERFORMANCE_TIERS = ("top_performer", "strong_performer", "moderate_performer", "low_performer")
 MARGIN_TIERS = ("high_margin", "medium_margin", "low_margin")
 
+# Grouping of the cohort report and the revenue percentiles it reports.
 COHORT_KEYS = ("customer_segment", "value_tier", "activity_status", "acquisition_channel")
 REVENUE_PERCENTILES = (0.25, 0.5, 0.75, 0.9)
 REVENUE_PERCENTILE_NAMES = ("revenue_p25", "revenue_median", "revenue_p75", "revenue_p90")

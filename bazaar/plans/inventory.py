@@ -38,11 +38,15 @@ from bazaar.plans import sqltext as sql
 from bazaar.plans.silver import AS_OF, Date
 from bazaar.session import materialize
 
+# End date of a type-2 version that is still current.
 OPEN_END = dt.date(9999, 12, 31)
+# Ledger types that add stock, that remove it, and all accepted types.
 INBOUND_TYPES = ("restock", "return")
 OUTBOUND_TYPES = ("sale", "damaged")
 TRANSACTION_TYPES = ("restock", "sale", "adjustment", "return", "damaged")
+# Holidays of 2024 on which ledger activity counts as unusual.
 HOLIDAYS = ("2024-01-01", "2024-05-27", "2024-07-04", "2024-09-02", "2024-11-28", "2024-12-25")
+# Days of sales that set the daily sales velocity.
 VELOCITY_DAYS = 30
 
 

@@ -25,6 +25,7 @@ from bazaar.plans import silver
 from bazaar.plans import sqltext as sql
 from bazaar.plans.silver import AS_OF, Date
 
+# Words that flag a review for a response when they appear as whole words.
 RESPONSE_KEYWORDS = ("broken", "refund", "terrible")
 
 

@@ -41,7 +41,9 @@ from bazaar.plans import sqltext as sql
 AS_OF = "2025-01-01"
 RUN_TS = "2025-01-01 00:00:00"
 
+# Order statuses a staged order may carry, after trimming and lower-casing.
 ORDER_STATUSES = ("pending", "processing", "shipped", "delivered", "cancelled", "returned")
+# Campaign types a staged campaign may carry, after trimming and lower-casing.
 CAMPAIGN_TYPES = ("email", "social", "search", "display", "affiliate", "influencer", "other")
 
 Date = str | dt.date
