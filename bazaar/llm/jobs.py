@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .packing import sequence_digests
-from .storage import read_table
+from .storage import new_path, read_table
 from .token_counts import token_count
+from .token_files import read_token_file, write_token_file
 from .tokens import tokenizer_path
 
 SEQUENCE_TOKENS = 1024
 BYTE_BPE, BYTE_BPE_END = "byte_bpe_50k.json", 0
+WORD_BPE, WORD_BPE_END = "word_bpe_49k.json", 2
 
 
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,3 +30,16 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document cut into training sequences of power-of-two lengths."""
     docs = read_table(spark, folder, "documents")
     return sequence_digests(docs, tokenizer_path(BYTE_BPE), BYTE_BPE_END, SEQUENCE_TOKENS)
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to a token file, read it back and report each document's ids."""
+    path = new_path(spark, "token-file")
+    docs = read_table(spark, folder, "documents")
+    write_token_file(docs, path, tokenizer_path(WORD_BPE), WORD_BPE_END)
+    return read_token_file(spark, path).select(
+        F.col("id").alias("doc_id"),
+        "start",
+        (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.crc32("tokens").alias("ids_crc32"),
+    )
