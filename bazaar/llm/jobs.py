@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .packing import sequence_digests
+from .simhash import near_duplicates
 from .storage import new_path, read_table
 from .token_counts import token_count
 from .token_files import read_token_file, write_token_file
@@ -43,3 +44,13 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.crc32("tokens").alias("ids_crc32"),
     )
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the group of near copies it belongs to."""
+    found = near_duplicates(read_table(spark, folder, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"),
+        F.col("component").alias("component_id"),
+    )
