@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .languages import held_out, language, learn_languages
 from .packing import sequence_digests
+from .quality import quality_verdicts
 from .simhash import near_duplicates
 from .storage import new_path, read_table
 from .token_counts import token_count
@@ -54,3 +56,18 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
         F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule statistics of every document and whether it is good enough to keep."""
+    labels = read_table(spark, folder, "labels")
+    return quality_verdicts(read_table(spark, folder, "documents"), labels)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document and how sure the model is."""
+    docs = read_table(spark, folder, "documents")
+    found = language("text", learn_languages(docs)).alias("found")
+    return docs.select("doc_id", held_out("doc_id").alias("held_out"), found).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
