@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .boilerplate import without_boilerplate
+from .contamination import benchmark_overlap, is_contaminated
 from .languages import held_out, language, learn_languages
 from .packing import sequence_digests
 from .quality import quality_verdicts
@@ -71,3 +73,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", held_out("doc_id").alias("held_out"), found).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and whether that is too much."""
+    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return benchmark_overlap(docs, items).select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        is_contaminated().alias("contaminated"),
+    )
+
+
+def site_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that its source repeats on many of its pages."""
+    docs = read_table(spark, folder, "documents")
+    return without_boilerplate(docs).select("doc_id", "source", "text")
