@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .boilerplate import without_boilerplate
 from .contamination import benchmark_overlap, is_contaminated
 from .languages import held_out, language, learn_languages
+from .licenses import find_licenses, license_templates
 from .packing import sequence_digests
 from .quality import quality_verdicts
 from .simhash import near_duplicates
@@ -92,3 +93,9 @@ def site_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that its source repeats on many of its pages."""
     docs = read_table(spark, folder, "documents")
     return without_boilerplate(docs).select("doc_id", "source", "text")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices and texts in every document."""
+    found = find_licenses(read_table(spark, folder, "documents"), license_templates(spark))
+    return found.withColumnRenamed("id", "doc_id")
