@@ -35,31 +35,35 @@ def _anchors(texts: DataFrame, gram: int, span: int) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(0), F.size("grams") - width))
     rows = texts.select("*", starts.alias("window"))
     near = F.slice("grams", F.col("window") + 1, F.lit(width))
-    rows = rows.withColumn("hash", F.array_min(near))
-    rows = rows.withColumn("at", (F.col("window") + F.array_position(near, F.col("hash")) - 1).cast("int"))
-    # The next window mostly keeps the same gram; it counts once.
-    before = F.get("grams", F.col("window") - 1)
-    new = (F.col("window") == 0) | (F.col("at") == F.col("window") + width - 1) | (before <= F.col("hash"))
-    return rows.where(new).drop("window", "grams")
+    rows = with_value(rows, "hash", F.array_min(near))
+    # The next window mostly keeps the same gram, which then counts once: the smallest
+    # hash can only change when a gram as small comes in or goes out.
+    came, went = F.get("grams", F.col("window") + width - 1), F.get("grams", F.col("window") - 1)
+    rows = rows.where((F.col("window") == 0) | (came <= F.col("hash")) | (went <= F.col("hash")))
+    at = F.col("window") + F.array_position(near, F.col("hash")) - 1
+    return rows.withColumn("at", at.cast("int")).drop("window", "grams")
 
 
-def _same_words(words: str, start: Column, step: int, others: str, most: int) -> Column:
-    """How many words from ``start`` on, ``step`` apart, equal those of ``others`` in order."""
-    chain = None
-    for i in range(most):
-        same = F.coalesce(F.get(words, start + i * step) == F.get(others, F.lit(i)), F.lit(False))
-        chain = F.when(~same, i) if chain is None else chain.when(~same, i)
-    return F.lit(0) if chain is None else chain.otherwise(most)
+def _same_words(ours: Column, theirs: str) -> Column:
+    """How many words two arrays have in common from their start."""
+    same = F.zip_with(ours, theirs, lambda a, b: F.coalesce(a == b, F.lit(False)))
+    differs = F.array_position(same, F.lit(False))
+    return F.when(differs == 0, F.size(same)).otherwise(differs - 1).cast("int")
+
+
+def _words_before(at: Column, most: int) -> Column:
+    """Up to ``most`` words before position ``at``, the nearest first."""
+    return F.reverse(F.slice("words", F.greatest(at - most, F.lit(0)) + 1, F.least(at, F.lit(most))))
 
 
 def _matches(docs: DataFrame, items: DataFrame, gram: int, span: int) -> DataFrame:
-    """``id``, ``item``, and the document's words from ``start`` to before ``end`` that match."""
+    """``id``, ``item``, and ``hit``: the document's words from ``start`` to before ``end`` match."""
     around = span - gram
     own = _anchors(items, gram, span).select(
         "hash",
         "item",
         F.slice("words", F.col("at") + 1, gram).alias("gram"),
-        F.reverse(F.slice("words", F.greatest(F.col("at") - around, F.lit(0)) + 1, F.least("at", F.lit(around)))).alias("left"),
+        _words_before(F.col("at"), around).alias("left"),
         F.slice("words", F.col("at") + gram + 1, around).alias("right"),
     )
     own = kept(own)
@@ -69,12 +73,13 @@ def _matches(docs: DataFrame, items: DataFrame, gram: int, span: int) -> DataFra
         anchors = own.where(F.pmod("hash", F.lit(parts)) == part)
         rows = _anchors(docs, gram, span).join(F.broadcast(anchors), "hash")
         rows = rows.where(F.slice("words", F.col("at") + 1, gram) == F.col("gram"))
-        before = _same_words("words", F.col("at") - 1, -1, "left", around)
-        after = _same_words("words", F.col("at") + gram, 1, "right", around)
-        found.append(
-            rows.select("id", "item", (F.col("at") - before).alias("start"), (F.col("at") + gram + after).alias("end"))
-            .where(F.col("end") - F.col("start") >= span)
-        )
+        before = _same_words(_words_before(F.col("at"), around), "left")
+        after = _same_words(F.slice("words", F.col("at") + gram + 1, around), "right")
+        start, end = F.col("at") - before, F.col("at") + gram + after
+        # Computed after the join: as part of it this would slow down each of the
+        # many fingerprints that match nothing.
+        rows = with_value(rows, "hit", F.struct(start.alias("start"), end.alias("end")))
+        found.append(rows.where(F.col("hit.end") - F.col("hit.start") >= span).select("id", "item", "hit"))
     return reduce(DataFrame.unionAll, found)
 
 
@@ -105,7 +110,7 @@ def benchmark_overlap(
         part = items.where(size == span)
         matches = _matches(docs, part, GRAM_WORDS if span == SPAN_WORDS else span, span)
         rows = rows.unionByName(
-            matches.select("id", F.lit(0).cast("long").alias("n_words"), "item", F.struct("start", "end").alias("hit"))
+            matches.select("id", F.lit(0).cast("long").alias("n_words"), "item", "hit")
         )
     covered = F.aggregate(
         F.array_sort(F.collect_set("hit")),
