@@ -41,10 +41,14 @@ from bazaar.functions.text import (
 
 
 def surrogate_key(*parts: Column, sep: str = "-") -> Column:
-    """Lower-case hex MD5 of the parts' text joined by ``sep``."""
+    """Lower-case hex MD5 of the parts' text joined by ``sep``.
+
+    Of several parts a NULL counts as a NUL character, so keys that differ only
+    in which part is missing stay apart; the key of a single NULL is NULL.
+    """
     if len(parts) == 1:
         return F.md5(parts[0].cast("string"))
-    return F.md5(F.concat_ws(sep, *[p.cast("string") for p in parts]))
+    return F.md5(F.concat_ws(sep, *[F.coalesce(p.cast("string"), F.lit("\0")) for p in parts]))
 
 
 __all__ = [

@@ -2,24 +2,16 @@
 
 A plain ``sum().over(Window.partitionBy(product).orderBy(...))`` sends every
 row of a product to one task; with one product holding a large share of the
-ledger that task becomes the whole job.
+ledger that task becomes the whole job.  Here the order is cut into buckets:
 
-``prefix_sum`` (and ``position_in_group`` on top of it) is the general form:
-a range-partitioned scan that splits any group, even a run of identical rows,
-across partitions and stitches the partial sums together with a table of at
-most two rows per partition.
-
-``running_total`` is a JVM-only alternative for orderings with a natural
-coarse level (a date), splitting the ordering in two levels:
-
-* a *coarse* ordering column (a date) is pre-aggregated per (key, coarse)
-  with map-side partial aggregation, and the per-key running total over those
-  few rows gives the offset of each coarse bucket;
-* the *fine* ordering only runs inside one (key, coarse) bucket, so the
-  shuffle is spread over key x day and a hot product is cut into its days.
+* values are pre-aggregated per key and bucket, with map-side partial
+  aggregation, and a running total over the buckets of a key gives what each
+  bucket starts from;
+* the full order only runs inside one bucket, so a hot product is spread over
+  as many tasks as it has buckets.
 
 The bucket offsets are joined back on NULL-free copies of the keys, and the
-fine window partitions by the same copies, so a sort-merge join's hash
+inner window partitions by the same copies, so a sort-merge join's hash
 partitioning already satisfies the window: the large input is shuffled once.
 When the offsets are small, adaptive execution broadcasts them instead.
 
@@ -36,8 +28,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.session import materialize
-
 
 def _filler(dtype: T.DataType) -> Column:
     """Any constant of ``dtype``; paired with an is-NULL flag it stands for NULL."""
@@ -66,110 +56,41 @@ def _null_free_keys(df: DataFrame, cols: Sequence[str], prefix: str) -> tuple[Da
 def running_total(
     df: DataFrame,
     by: Sequence[str],
-    coarse: str,
-    fine: Sequence[Column],
+    buckets: Sequence[Column],
+    order: Sequence[Column],
     value: Column,
     out: str,
     descending: bool = False,
-    nulls_last: bool = True,
 ) -> DataFrame:
-    """Add ``out``: running sum of ``value`` (NULL as 0) per ``by`` group,
-    ordered by ``coarse`` (NULLs last by default, descending if asked) and then
-    by ``fine`` sort expressions, up to and including the row.
+    """Add ``out``: running sum of ``value`` (NULL as 0) per ``by`` group in
+    ``order``, up to and including the row.
+
+    ``buckets`` are expressions that follow ``order``: along it they rise (fall
+    if ``descending``), with NULLs last, such as a date and a range of ids.
     """
-    by = list(by)
     cols = df.columns
-    coarse_col = F.col(coarse)
-    if descending:
-        coarse_order = coarse_col.desc_nulls_last() if nulls_last else coarse_col.desc_nulls_first()
-    else:
-        coarse_order = coarse_col.asc_nulls_last() if nulls_last else coarse_col.asc_nulls_first()
-    keyed, by_keys = _null_free_keys(df.withColumn("__v", F.coalesce(value, F.lit(0))), by, "__b")
-    keyed, coarse_keys = _null_free_keys(keyed, [coarse], "__c")
-    keys = by_keys + coarse_keys
-    buckets = keyed.groupBy(*keys, coarse).agg(F.sum("__v").alias("__bsum"))
-    w_b = Window.partitionBy(*by_keys).orderBy(coarse_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = buckets.select(*keys, F.coalesce(F.sum("__bsum").over(w_b), F.lit(0)).alias("__boff"))
-    joined = keyed.join(offsets, keys, "inner")
-    w_in = Window.partitionBy(*keys).orderBy(*fine).rowsBetween(Window.unboundedPreceding, 0)
-    return joined.select(*cols, (F.col("__boff") + F.sum("__v").over(w_in)).alias(out))
-
-
-def position_in_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
-    """Add ``out``: 1-based row position per ``by`` group in ``order`` (a
-    ``row_number`` that does not put a hot group in one task)."""
-    ranked = prefix_sum(df, by, order, F.lit(1), out)
-    return ranked.withColumn(out, F.col(out).cast("int"))
-
-
-def prefix_sum(
+    names = [f"__k{i}" for i in range(len(buckets))]
+    keyed = df.select("*", F.coalesce(value, F.lit(0)).alias("__v"), *(b.alias(n) for b, n in zip(buckets, names)))
+    keyed, by_keys = _null_free_keys(keyed, by, "__b")
+    keyed, bucket_keys = _null_free_keys(keyed, names, "__c")
+    keys = by_keys + bucket_keys
+    sums = keyed.groupBy(*keys, *names).agg(F.sum("__v").alias("__bsum"))
+    along = [F.col(n).desc_nulls_last() if descending else F.col(n).asc_nulls_last() for n in names]
+    earlier = Window.partitionBy(*by_keys).orderBy(*along).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*keys, F.coalesce(F.sum("__bsum").over(earlier), F.lit(0)).alias("__boff"))
+    inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return keyed.join(offsets, keys).select(*cols, (F.col("__boff") + F.sum("__v").over(inside)).alias(out))
+
+
+def position_in_group(
     df: DataFrame,
     by: Sequence[str],
+    buckets: Sequence[Column],
     order: Sequence[Column],
-    value: Column,
     out: str,
-    partitions: int | None = None,
+    descending: bool = False,
 ) -> DataFrame:
-    """Add ``out``: running sum of ``value`` (NULL as 0) per ``by`` group in
-    ``order``, up to and including the row, for any skew.
-
-    Rows are range-partitioned on ``by`` plus ``order`` plus a row id, so a
-    group of any size - even a run of identical rows - is cut into ranges of
-    similar size across partitions.  Each sorted partition is scanned with a
-    vectorised running sum (``mapInPandas``); the sum a group carries into a
-    partition from the partitions before it comes from a table with at most
-    two rows per partition (its first and last group), which is the only thing
-    broadcast.  The scanned rows are checkpointed once, so both uses see the
-    same range bounds.  Rows tying on every ``order`` key take consecutive
-    positions.
-    """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cols = df.columns
-    if not by:
-        df, by = df.withColumn("__all", F.lit(0)), ["__all"]
-    keyed, by_keys = _null_free_keys(df.withColumn("__v", F.coalesce(value, F.lit(0)).cast("long")), by, "__b")
-    keyed = keyed.withColumn("__rid", F.monotonically_increasing_id())
-    sort = [F.col(k).asc() for k in by_keys] + list(order) + [F.col("__rid").asc()]
-    # The range partition's index is read right above the shuffle: the task's
-    # own partition id differs once the scan sits under a union.
-    ranged = keyed.repartitionByRange(n, *sort).sortWithinPartitions(*sort).withColumn("__pid", F.spark_partition_id())
-    schema = T.StructType(ranged.schema.fields + [T.StructField("__local", T.LongType())])
-    # Range bounds come from sampling each time a plan runs the shuffle, so the
-    # partial sums and the carry table must read one computed copy.
-    scanned = materialize(ranged.mapInPandas(_local_running_sums(by_keys), schema))
-    totals = scanned.groupBy("__pid", *by_keys).agg(F.sum("__v").alias("__t"))
-    spanning = totals.groupBy(*by_keys).agg(F.count(F.lit(1)).alias("__parts")).where(F.col("__parts") > 1)
-    w = Window.partitionBy(*by_keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.join(spanning.select(*by_keys), by_keys, "left_semi").select(
-        "__pid", *by_keys, F.coalesce(F.sum("__t").over(w), F.lit(0)).alias("__off")
-    )
-    joined = scanned.join(F.broadcast(carried), ["__pid", *by_keys], "left")
-    return joined.select(*cols, (F.col("__local") + F.coalesce(F.col("__off"), F.lit(0))).alias(out))
-
-
-def _local_running_sums(key_cols: list[str]):
-    """Running sums of ``__v`` per key run within one sorted partition, carried
-    across Arrow batches."""
-    import numpy as np
-
-    def scan(batches):
-        carry_key, carry = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            size = len(pdf)
-            same = np.ones(size, dtype=bool)
-            for c in key_cols:
-                vals = pdf[c].to_numpy()
-                same[1:] &= vals[1:] == vals[:-1]
-            first_key = tuple(pdf[c].iat[0] for c in key_cols)
-            same[0] = carry_key is not None and first_key == carry_key
-            run = np.cumsum(~same)
-            sums = pdf["__v"].groupby(run).cumsum().to_numpy(dtype=np.int64)
-            if same[0]:
-                sums[run == run[0]] += carry
-            carry_key = tuple(pdf[c].iat[size - 1] for c in key_cols)
-            carry = int(sums[-1])
-            yield pdf.assign(__local=sums)
-
-    return scan
+    """Add ``out``: 1-based row position per ``by`` group in ``order`` (a
+    ``row_number`` that does not put a hot group in one task)."""
+    ranked = running_total(df, by, buckets, order, F.lit(1), out, descending)
+    return ranked.withColumn(out, F.col(out).cast("int"))

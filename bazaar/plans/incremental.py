@@ -116,7 +116,14 @@ class IncrementalMovements:
 
 def _ranked_with_version(movements: DataFrame) -> DataFrame:
     """Movements with recency rank, keeping ``ingested_at`` for later merges."""
-    ranked = position_in_group(movements, ["product_id"], inventory.recency_order(), "transaction_recency_rank")
+    ranked = position_in_group(
+        movements,
+        ["product_id"],
+        inventory.ledger_buckets(),
+        inventory.recency_order(),
+        "transaction_recency_rank",
+        descending=True,
+    )
     return ranked.select(*inventory.MOVEMENT_COLUMNS, VERSION)
 
 

@@ -32,10 +32,11 @@ from bazaar.functions import (
     trim_spaces,
     week_start,
 )
-from bazaar.operators.scan import position_in_group, prefix_sum
+from bazaar.operators.scan import position_in_group, running_total
 from bazaar.plans import silver
 from bazaar.plans import sqltext as sql
 from bazaar.plans.silver import AS_OF, Date
+from bazaar.operators.stats import value_bucket
 from bazaar.session import materialize
 
 # End date of a type-2 version that is still current.
@@ -56,6 +57,15 @@ def ledger_order() -> list[Column]:
     return [F.col("transaction_date").asc_nulls_last(), F.col("transaction_id").asc(), F.col("ingested_at").asc()]
 
 
+# Ids of one date that are ordered together; a hot product's busy day is cut into such ranges.
+LEDGER_RANGE = 1 << 20
+
+
+def ledger_buckets() -> list[Column]:
+    """Date and range of ids: what cuts the ledger's order, either way, into buckets."""
+    return [F.col("transaction_date"), F.shiftright("transaction_id", LEDGER_RANGE.bit_length() - 1)]
+
+
 def recency_order() -> list[Column]:
     """Newest first: date descending (NULL last), then id and load time descending."""
     return [F.col("transaction_date").desc_nulls_last(), F.col("transaction_id").desc(), F.col("ingested_at").desc()]
@@ -188,13 +198,14 @@ def clean_ledger(txns: DataFrame) -> DataFrame:
 def stg_inventory_transactions(txns: DataFrame) -> DataFrame:
     """Cleaned ledger with the running stock balance per product.
 
-    The balance orders rows by date (NULL last), id and load time.  It is a
-    range-partitioned prefix scan, so no product's history, however large,
+    The balance orders rows by date (NULL last), id and load time.  Dates and
+    ranges of ids are summed up first, so no product's history, however large,
     meets in one task.
     """
-    return prefix_sum(
+    return running_total(
         clean_ledger(txns),
         by=["product_id"],
+        buckets=ledger_buckets(),
         order=ledger_order(),
         value=F.col("quantity"),
         out="running_inventory_balance",
@@ -246,7 +257,9 @@ MOVEMENT_COLUMNS = (
 def with_recency_rank(movements: DataFrame) -> DataFrame:
     """Add the per-product position, newest first (date desc, NULL dates last,
     then id desc, then load time desc)."""
-    ranked = position_in_group(movements, ["product_id"], recency_order(), "transaction_recency_rank")
+    ranked = position_in_group(
+        movements, ["product_id"], ledger_buckets(), recency_order(), "transaction_recency_rank", descending=True
+    )
     return ranked.select(*MOVEMENT_COLUMNS)
 
 
@@ -258,8 +271,16 @@ def fct_inventory_movements(ledger: DataFrame, stg_products: DataFrame, primarie
 # ------------------------------------------------------------ sales velocity
 
 
-def dated_lines(stg_lines: DataFrame, stg_orders: DataFrame) -> DataFrame:
-    """Staged lines dated by their order; repeated order rows count once."""
+def dated_lines(
+    stg_lines: DataFrame, stg_orders: DataFrame, first: Column | None = None, last: Column | None = None
+) -> DataFrame:
+    """Staged lines dated by their order, from ``first`` through ``last`` where given.
+
+    Repeated order rows are copies and count once, so the dates are filtered
+    before they are grouped and the filter reaches the scan.
+    """
+    if first is not None and last is not None:
+        stg_orders = stg_orders.where(F.col("order_date").between(first, last))
     order_dates = stg_orders.groupBy("order_id").agg(F.min("order_date").alias("order_date"))
     return stg_lines.select("order_id", "product_id", "quantity").join(order_dates, "order_id", "inner")
 
@@ -271,8 +292,7 @@ def sales_velocity(
     distinct selling days and units per day (always divided by ``days``)."""
     as_of_d = lit_date(as_of)
     lines = (
-        dated_lines(stg_lines, stg_orders)
-        .where(F.col("order_date").between(F.date_sub(as_of_d, days), as_of_d))
+        dated_lines(stg_lines, stg_orders, F.date_sub(as_of_d, days), as_of_d)
         .join(stg_products.select("product_id"), "product_id", "left_semi")
     )
     return lines.groupBy("product_id").agg(
@@ -356,7 +376,8 @@ def dim_inventory_history(snapshots: DataFrame) -> DataFrame:
     """Type-2 stock history: each snapshot is valid until the day before the
     product's next later snapshot date; the last one is current."""
     day = F.datediff(F.col("snapshot_date"), F.lit(dt.date(1970, 1, 1)))
-    w = Window.partitionBy("product_id").orderBy(day).rangeBetween(1, Window.unboundedFollowing)
+    # Newest first, so that the frame only grows; one that shrinks is computed anew for each row.
+    w = Window.partitionBy("product_id").orderBy(day.desc()).rangeBetween(Window.unboundedPreceding, -1)
     nxt = F.min("snapshot_date").over(w)
     return snapshots.select(
         surrogate_key(F.col("product_id"), F.date_format("snapshot_date", "yyyy-MM-dd")).alias("inventory_sk"),
@@ -468,8 +489,8 @@ def abc_analysis(health: DataFrame, stg_products: DataFrame) -> DataFrame:
     """A/B/C class by share of current inventory value held by higher-valued
     products (A below 20 %, B below 50 %, else C).
 
-    The cumulative value is a range-partitioned prefix scan, so no single task
-    orders the whole catalog.
+    The cumulative value starts from sums over ranges of values, so no single
+    task orders the whole catalog.
     """
     costs = stg_products.select("product_id", F.col("cost").alias("p_cost"))
     valued = health.select("product_id", "quantity_on_hand").join(costs, "product_id", "left").select(
@@ -480,12 +501,14 @@ def abc_analysis(health: DataFrame, stg_products: DataFrame) -> DataFrame:
     )
     valued = materialize(valued)
     cents = (F.col("inventory_value") * 100).cast("long")
-    cum = prefix_sum(
+    cum = running_total(
         valued,
         by=[],
+        buckets=[value_bucket(F.col("inventory_value"))],
         order=[F.col("inventory_value").desc_nulls_last(), F.col("product_id").asc()],
         value=cents,
         out="__through_cents",
+        descending=True,
     )
     # The grand total is one number: fetched once and used as a literal.
     grand = valued.agg(money_sum("inventory_value")).first()[0]
@@ -495,7 +518,7 @@ def abc_analysis(health: DataFrame, stg_products: DataFrame) -> DataFrame:
     return cum.select(
         "product_id",
         "inventory_value",
-        F.when(t != 0, (before.cast(T.DecimalType(38, 2)) / t.cast(T.DecimalType(38, 2))).cast(T.DoubleType()))
+        F.when(t != 0, before.cast("double") / t.cast("double"))
         .otherwise(F.lit(0.0))
         .alias("share_before"),
         F.when((t != 0) & (before * 5 < t), "A").when((t != 0) & (before * 2 < t), "B").otherwise("C").alias(
@@ -650,8 +673,7 @@ def economic_order_quantity(
     """EOQ per staged product from the previous 365 days of units."""
     as_of_d = lit_date(as_of)
     units = (
-        dated_lines(stg_lines, stg_orders)
-        .where(F.col("order_date").between(F.date_sub(as_of_d, 365), F.date_sub(as_of_d, 1)))
+        dated_lines(stg_lines, stg_orders, F.date_sub(as_of_d, 365), F.date_sub(as_of_d, 1))
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("units"))
     )

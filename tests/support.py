@@ -31,9 +31,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return float(f"{v:.10g}")
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return v.normalize() + 0
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
