@@ -1,25 +1,26 @@
 """Incremental upsert of the inventory movements fact.
 
-Each load merges the rows it takes into the target by ``transaction_id``:
-the first run takes every row it sees; later runs take rows whose
-``transaction_date`` is later than the target's newest date minus
-``lookback_days``.  Among taken rows the newest ``ingested_at`` per id wins.
-
-Every committed load writes a complete new version of the target under
-``<path>/v=<load>`` and then a commit marker under ``<path>/_commits``.  A
-load whose marker exists is skipped, so re-running it changes nothing, and a
-stopped sequence resumes after the last committed load.  The recency rank is
-recomputed over the whole target on each load.
+Each load takes the ledger rows it needs: the first run every row it sees,
+later runs those whose ``transaction_date`` is later than the target's newest
+date minus ``lookback_days``.  Among taken rows the newest ``ingested_at`` per id
+wins, and a later load wins over an earlier one.
+
+A load writes only the rows it takes, to ``<path>/rows/load=<n>``, and then a
+commit marker whose name holds the target's newest date.  A load whose marker
+exists is skipped, so running it again changes nothing, and a stopped sequence
+resumes after the last committed load.  Reading the table merges the loads and
+ranks the result.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.operators.scan import position_in_group
 from bazaar.plans import history, inventory
 
 KEY = "transaction_id"
@@ -27,10 +28,21 @@ CURSOR = "transaction_date"
 VERSION = "ingested_at"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+@dataclass(order=True, frozen=True)
+class Commit:
+    """A committed load, the target's newest date after it, and whether it replaced all rows."""
+
+    load: int
+    newest: dt.date | None
+    full: bool
+
+    def name(self) -> str:
+        return f"{self.load}_{self.newest or ''}_{'full' if self.full else 'merge'}"
+
+    @classmethod
+    def parse(cls, name: str) -> Commit:
+        load, newest, kind = name.split("_")
+        return cls(int(load), dt.date.fromisoformat(newest) if newest else None, kind == "full")
 
 
 class IncrementalMovements:
@@ -50,57 +62,60 @@ class IncrementalMovements:
         self.primaries = primaries
         self.lookback_days = lookback_days
 
-    # ----------------------------------------------------------- versions
-    def committed(self) -> list[int]:
-        """Ids of committed loads, ascending."""
-        root, fs = _fs(self.spark, f"{self.path}/_commits")
-        if not fs.exists(root):
+    def _file(self, name: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def commits(self) -> list[Commit]:
+        """Committed loads in order."""
+        folder, files = self._file("commits")
+        if not files.exists(folder):
             return []
-        return sorted(int(s.getPath().getName()[len("load="):]) for s in fs.listStatus(root)
-                      if s.getPath().getName().startswith("load="))
+        return sorted(
+            (Commit.parse(status.getPath().getName()) for status in files.listStatus(folder)),
+            key=lambda commit: commit.load,
+        )
 
-    def current(self) -> DataFrame | None:
-        """The target as of the last committed load (all stored columns)."""
-        loads = self.committed()
-        if not loads:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={loads[-1]}")
+    def _rows(self, commits: list[Commit]) -> DataFrame:
+        """The target's cleaned ledger rows after ``commits``."""
+        start = max(i for i, commit in enumerate(commits) if commit.full)
+        paths = [f"{self.path}/rows/load={commit.load}" for commit in commits[start:]]
+        rows = self.spark.read.option("basePath", f"{self.path}/rows").parquet(*paths)
+        rows = rows.withColumn("order", F.struct("load", VERSION))
+        return history.dedupe_latest(rows, KEY, "order").drop("order", "load")
 
     def table(self) -> DataFrame | None:
-        """The target in the movements fact's columns."""
-        cur = self.current()
-        return None if cur is None else cur.select(*inventory.MOVEMENT_COLUMNS)
-
-    def _commit(self, load: int, target: DataFrame) -> None:
-        target.write.mode("overwrite").parquet(f"{self.path}/v={load}")
-        marker = self.spark.range(1).select(F.lit(load).alias("load"))
-        marker.write.mode("overwrite").parquet(f"{self.path}/_commits/load={load}")
-
-    # -------------------------------------------------------------- loads
-    def _movements(self, raw_rows: DataFrame) -> DataFrame:
-        """Raw ledger rows as movement rows (row by row; ``ingested_at`` kept)."""
-        return inventory.movements_base(inventory.clean_ledger(raw_rows), self.products, self.primaries)
+        """The target in the movements fact's columns; None before the first load."""
+        commits = self.commits()
+        if not commits:
+            return None
+        return inventory.fct_inventory_movements(self._rows(commits), self.products, self.primaries)
 
-    def merge(self, load: int, seen: DataFrame) -> bool:
-        """Merge load ``load`` given every raw ledger row it sees.
+    def merge(self, load: int, seen: DataFrame, full: bool = False) -> bool:
+        """Merge load ``load`` given every cleaned ledger row it sees (``inventory.clean_ledger``).
 
         Returns False when the load was already committed (nothing changes).
+        With ``full``, or into an empty target, it takes every row.
         """
-        if load in self.committed():
+        commits = self.commits()
+        if any(commit.load == load for commit in commits):
             return False
-        target = self.current()
-        base = None if target is None else target.drop("transaction_recency_rank")
-        merged = history.incremental_merge(
-            base, self._movements(seen), KEY, CURSOR, version=VERSION, lookback_days=self.lookback_days
-        )
-        self._commit(load, _ranked_with_version(merged))
+        newest = commits[-1].newest if commits and not full else None
+        taken = seen
+        if newest is not None:
+            taken = seen.where(F.col(CURSOR) > F.lit(newest - dt.timedelta(days=self.lookback_days)))
+        seen_dates = Observation()
+        taken = history.dedupe_latest(taken, KEY, VERSION).observe(seen_dates, F.max(CURSOR).alias("newest"))
+        taken.write.mode("overwrite").parquet(f"{self.path}/rows/load={load}")
+        commit = Commit(load, seen_dates.get["newest"] or newest, newest is None)
+        if newest is not None and self.lookback_days:
+            # A correction within the lookback may have moved the newest row to an earlier date.
+            latest = self._rows([*commits, commit]).agg(F.max(CURSOR)).first()[0]
+            commit = Commit(load, latest, False)
+        marker, files = self._file(f"commits/{commit.name()}")
+        files.create(marker, True).close()
         return True
 
-    def start_from(self, load: int, target: DataFrame) -> None:
-        """Commit ``target`` (movement columns plus ``ingested_at``) as the state
-        after ``load``, e.g. a one-pass replay of the loads up to it."""
-        self._commit(load, target.select(*inventory.MOVEMENT_COLUMNS, VERSION))
-
     def run(self, loads: Iterable[tuple[int, DataFrame]]) -> DataFrame | None:
         """Merge each ``(load, seen rows)`` in order; committed loads are skipped."""
         for load, seen in loads:
@@ -109,35 +124,5 @@ class IncrementalMovements:
 
     def full_refresh(self, load: int, seen: DataFrame) -> DataFrame:
         """Rebuild the target from every row seen, as a single first run."""
-        ranked = _ranked_with_version(history.dedupe_latest(self._movements(seen), KEY, VERSION))
-        self._commit(load, ranked)
+        self.merge(load, seen, full=True)
         return self.table()
-
-
-def _ranked_with_version(movements: DataFrame) -> DataFrame:
-    """Movements with recency rank, keeping ``ingested_at`` for later merges."""
-    ranked = position_in_group(
-        movements,
-        ["product_id"],
-        inventory.ledger_buckets(),
-        inventory.recency_order(),
-        "transaction_recency_rank",
-        descending=True,
-    )
-    return ranked.select(*inventory.MOVEMENT_COLUMNS, VERSION)
-
-
-def replayed_movements(
-    loads: DataFrame,
-    load_col: str,
-    stg_products: DataFrame,
-    primaries: DataFrame,
-    lookback_days: int = 0,
-    keep_version: bool = False,
-) -> DataFrame:
-    """The target after merging every load of ``loads`` in ``load_col`` order,
-    computed in one pass (see ``history.replay_taken_rows``).  With
-    ``keep_version`` the ``ingested_at`` column is kept, as stored targets do."""
-    taken = history.replay_taken_rows(loads, load_col, CURSOR, KEY, VERSION, lookback_days)
-    moves = inventory.movements_base(inventory.clean_ledger(taken.drop(load_col)), stg_products, primaries)
-    return _ranked_with_version(moves) if keep_version else inventory.with_recency_rank(moves)
