@@ -31,18 +31,23 @@ class _Words(dict):
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [byte for byte in range(256) if byte not in plain]
         self.printable = {byte: 256 + i for i, byte in enumerate(others)}
+        self.space = " ".translate(self.printable)
 
     def whole(self, text: str) -> bytes:
         ids = self.library.encode(text, add_special_tokens=False).ids
         return array("I", ids).tobytes()
 
     def letters(self, word: str) -> bytes:
-        spelled = f" {word}" if self.spaced else word.lower()
-        spelled = spelled.encode().decode("latin-1").translate(self.printable)
-        return array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+        if not self.spaced and (lower := word.lower()) != word:
+            return self[lower]
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.printable)
+        if self.spaced:
+            word = self.space + word
+        return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if word.isalpha() and max(word) < LATIN_END and word.lower().isalpha():
+        if word.isalpha() and (word.isascii() or max(word) < LATIN_END and word.lower().isalpha()):
             found = self.letters(word)
         elif word[-1] in self.marks and word[-2:-1].lower().isalpha():
             found = self[word[:-1]] + self.marks[word[-1]]
