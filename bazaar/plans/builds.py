@@ -206,6 +206,15 @@ def build_category_marts(spark: SparkSession, source_root: str, target_root: str
     return _counts(spark, written)
 
 
+def _report_checks(spark: SparkSession, failures: dict[str, int], target_root: str, name: str) -> None:
+    """Write each check's failures and status to table ``name`` of the quality layer; warn of those that fail."""
+    rows = [(check, found, "fail" if found else "pass") for check, found in failures.items()]
+    for check, found, status in rows:
+        if status == "fail":
+            log.warning("%s: %s failed for %d", name, check, found)
+    write_table(spark.createDataFrame(rows, "check_name string, failures long, status string"), target_root, name, "quality")
+
+
 # ----------------------------------------------------------------- reviews
 
 
@@ -229,7 +238,8 @@ def build_review_marts(spark: SparkSession, source_root: str, target_root: str,
     _write(spark, reviews.rpt_rating_distribution(stg), target_root, "rpt_rating_distribution", "gold", written)
     pairs = quality.check_unique_combination(stg, ["product_id", "customer_id"], "review_rows").count()
     out_of_range = quality.check_accepted_range(stg, "rating", 1, 5).count()
-    log.info("review checks: %d repeated (product, customer) pairs, %d ratings out of range", pairs, out_of_range)
+    failures = {"one review per product and customer": pairs, "rating from 1 to 5": out_of_range}
+    _report_checks(spark, failures, target_root, "review_checks")
     return _counts(spark, written)
 
 
@@ -308,10 +318,10 @@ def build_inventory_marts(spark: SparkSession, source_root: str, target_root: st
     recency = quality.check_recency(
         snaps, "snapshot_date", 14, as_date(as_of), "inventory_snapshots"
     ).first()
-    log.info(
-        "inventory checks: %d products with several primaries, %d snapshots off balance, recency %s",
-        multi_primary,
-        arithmetic,
-        recency["status"] if recency else "fail",
-    )
+    failures = {
+        "one primary supplier per product": multi_primary,
+        "available stock is on hand minus reserved": arithmetic,
+        "newest snapshot within 14 days": 0 if recency and recency["status"] == "pass" else 1,
+    }
+    _report_checks(spark, failures, target_root, "inventory_checks")
     return _counts(spark, written)

@@ -148,7 +148,4 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 def warehouse_root(spark: SparkSession) -> str:
     """Folder for written marts: the session's ``spark.sql.warehouse.dir``."""
-    path = spark.conf.get("spark.sql.warehouse.dir")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return path.rstrip("/") + "/bazaar"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/bazaar"
