@@ -24,17 +24,34 @@ def _windows(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(-1, WINDOW_BYTES)
 
 
+def window_sample(text: str) -> Column:
+    """Up to ``WINDOWS_PER_DOC`` windows from anywhere in each text, one after the other."""
+
+    @F.pandas_udf("binary")
+    def sample(texts: pd.Series) -> pd.Series:
+        return texts.map(_some_windows)
+
+    return sample(text)
+
+
+def _some_windows(text: str) -> bytes:
+    rows = _windows(text.encode())
+    random = np.random.default_rng(3)
+    return rows[random.permutation(len(rows))[:WINDOWS_PER_DOC]].tobytes()
+
+
 class LanguageModel:
-    """A trained network and the languages it tells apart."""
+    """A trained network and the languages it tells apart.
+
+    It learns from the ``window_sample`` of each document and the document's language.
+    """
 
-    def __init__(self, texts: list[str], languages: list[str]):
+    def __init__(self, samples: list[bytes], languages: list[str]):
         self.languages = sorted(set(languages))
         self.network = ByteGru(max(1, len(self.languages)))
-        random = np.random.default_rng(3)
         data, labels = [], []
-        for text, language in zip(texts, languages):
-            rows = _windows(text.encode())
-            rows = rows[random.permutation(len(rows))[:WINDOWS_PER_DOC]]
+        for sample, language in zip(samples, languages):
+            rows = _windows(sample)
             data.append(rows)
             labels += [self.languages.index(language)] * len(rows)
         if len(self.languages) > 1:
@@ -65,23 +82,23 @@ def learn_languages(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE) -> L
 
     The documents are those with the smallest hashes of their ids, so the
     choice does not depend on how the table is stored.  Held-out documents,
-    null languages and texts without letters are never used.
+    null languages and texts without letters are never used.  Of rows that share
+    an id one is taken.
     """
     usable = docs.where(~held_out("doc_id") & F.col("lang").isNotNull() & has_letters("text"))
     order = F.xxhash64("doc_id").alias("order")
     # Smallest hashes first by language, without sorting a language in one task.
     languages = [row[0] for row in usable.select("lang").distinct().collect()]
-    texts, names = [], []
+    samples, names = [], []
     for language in sorted(languages):
         ids = usable.where(F.col("lang") == language).select(order, "doc_id")
-        chosen = ids.orderBy("order", "doc_id").limit(per_language)
+        chosen = ids.distinct().orderBy("order", "doc_id").limit(per_language)
         rows = usable.where(F.col("lang") == language).join(F.broadcast(chosen), "doc_id")
-        # Long texts give their first part: the windows to learn from are few.
-        rows = rows.select("order", "doc_id", F.substring("text", 1, 20_000).alias("text")).collect()
-        for row in sorted(rows):
-            texts.append(row["text"])
+        rows = rows.select("order", "doc_id", window_sample("text").alias("sample"))
+        for row in sorted(rows.groupBy("order", "doc_id").agg(F.max("sample")).collect()):
+            samples.append(bytes(row[2]))
             names.append(language)
-    return LanguageModel(texts, names)
+    return LanguageModel(samples, names)
 
 
 def has_letters(text: str) -> Column:

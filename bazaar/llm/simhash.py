@@ -1,15 +1,17 @@
 """Near-duplicate documents by SimHash fingerprints a few bits apart.
 
 Fingerprints within ``MAX_BITS`` bits agree on one of ``MAX_BITS + 1`` blocks of
-their bits, so those that share a block are brought together.  There they are
-sorted by Gray rank, which puts similar ones side by side, and indexed by a
-tree: each node holds the bits on which all fingerprints below it agree, so a
-search counts the differences on the way down and drops whole groups.
+their bits, so those that share a block are brought together; where too many do,
+they are told apart by blocks of the other bits.  There they are sorted by Gray
+rank, which puts similar ones side by side, and indexed by a tree: each node holds
+the bits on which all fingerprints below it agree, so a search counts the
+differences on the way down and drops whole groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,7 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 FAN_OUT = 16
 SEARCH_ROWS = 1 << 20  # codes indexed, and tree nodes visited, at a time
+RUN_CODES = 1 << 20  # a run of more codes is divided
 
 
 def fingerprint_of(text: str | None, width: int = SHINGLE_WORDS) -> int:
@@ -159,20 +162,45 @@ def link_groups(codes: np.ndarray, runs: np.ndarray, max_bits: int) -> np.ndarra
     return groups
 
 
+def _finer_masks(mask: int, parts: int) -> list[int]:
+    """``mask`` with one more block of bits, for each of ``parts`` blocks of the bits it lacks."""
+    rest = [bit for bit in range(64) if not mask >> bit & 1]
+    masks = [mask | sum(1 << bit for bit in part.tolist()) for part in np.array_split(rest, parts)]
+    return [finer - (finer >> 63 << 64) for finer in masks]  # as signed longs
+
+
+def _runs(fingerprints: DataFrame, max_bits: int) -> DataFrame:
+    """Each ``code`` with the runs it is compared in: all codes with the same ``bits`` under ``mask``.
+
+    Codes within ``max_bits`` bits of each other agree on a whole block of any
+    ``max_bits + 1`` that their bits are divided into.  This also holds for the
+    bits outside of a mask, so a run of over ``RUN_CODES`` codes is divided by
+    those, until no run is too large for a task.
+    """
+    key = ["mask", "bits"]
+    wide, masks, done = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0], []
+    while True:
+        finer = [
+            (F.lit(mask).cast("long"), F.array(*(F.lit(m).cast("long") for m in _finer_masks(mask % 2**64, max_bits + 1))))
+            for mask in masks
+        ]
+        table = F.create_map(*(column for pair in finer for column in pair))
+        rows = wide.select("code", F.explode(table[F.col("mask")]).alias("mask"))
+        rows = rows.select("mask", F.col("mask").bitwiseAND(F.col("code")).alias("bits"), "code")
+        crowded = kept(rows.groupBy(*key).count().where(F.col("count") > RUN_CODES).select(*key))
+        masks = [row.mask for row in crowded.select("mask").distinct().collect()]
+        if not masks:
+            return reduce(DataFrame.unionByName, [*done, rows])
+        done.append(rows.join(crowded, key, "left_anti"))
+        wide = rows.join(crowded, key, "left_semi")
+
+
 def _links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints within ``max_bits`` bits of each other.
 
-    ``fingerprints`` has distinct longs ``code``.  Of each group that a block
-    of bits brings together, one link per fingerprint is kept.
+    ``fingerprints`` has distinct longs ``code``.  Of each group within a run,
+    one link per fingerprint is kept.
     """
-    width = 64 // (max_bits + 1)
-    blocks = F.explode(F.array(*(F.lit(i * width) for i in range(max_bits + 1)))).alias("turn")
-    turned = fingerprints.select("code", blocks).select(
-        "turn",
-        # The block in question moves to the top, where Gray order starts.
-        F.expr("shiftleft(code, turn) | if(turn = 0, 0L, shiftrightunsigned(code, 64 - turn))").alias("code"),
-    )
-    block = F.shiftrightunsigned("code", 64 - width).alias("block")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -190,20 +218,17 @@ def _links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
             yield found(np.concatenate(held, axis=1))
 
     def found(rows: np.ndarray) -> pa.RecordBatch:
-        turn, block, codes = rows[0], rows[1], rows[2].astype(np.int64).view(np.uint64)
-        order = np.lexsort((gray_rank(codes), block, turn))
-        turn, block, codes = turn[order], block[order], codes[order]
-        runs = np.cumsum(np.append(0, (turn[1:] != turn[:-1]) | (block[1:] != block[:-1])))
+        mask, bits, codes = rows[0], rows[1], rows[2].view(np.uint64)
+        order = np.lexsort((gray_rank(codes), bits, mask))
+        mask, bits, codes = mask[order], bits[order], codes[order]
+        runs = np.cumsum(np.append(0, (mask[1:] != mask[:-1]) | (bits[1:] != bits[:-1])))
         groups = link_groups(codes, runs, max_bits)
         linked = np.flatnonzero(groups != np.arange(len(codes)))
-        back = turn.astype(np.uint64)
-        plain = np.where(back > 0, codes >> back | codes << ((64 - back) % 64), codes).view(np.int64)
-        pairs = [pa.array(plain[linked]), pa.array(plain[groups[linked]])]
+        pairs = [pa.array(codes[ends].view(np.int64)) for ends in (linked, groups[linked])]
         return pa.RecordBatch.from_arrays(pairs, ["a", "b"])
 
-    rows = turned.select("turn", block, "code").repartition("turn", "block")
-    rows = rows.select(F.col("turn").cast("long"), "block", "code").sortWithinPartitions("turn", "block")
-    return rows.mapInArrow(links, "a long, b long")
+    rows = _runs(fingerprints, max_bits).repartition("mask", "bits")
+    return rows.sortWithinPartitions("mask", "bits").mapInArrow(links, "a long, b long")
 
 
 def near_duplicates(
@@ -216,8 +241,7 @@ def near_duplicates(
     """``id``, ``code`` (the fingerprint) and ``component``, the smallest id reachable by links.
 
     Documents are linked when their fingerprints differ in at most
-    ``max_bits`` bits, which must be one less than a divisor of 64.  Null,
-    empty and blank texts share the fingerprint 0 and are linked like any
+    ``max_bits`` bits.  Null, empty and blank texts share the fingerprint 0 and are linked like any
     others.  Rows with a null id take part; they never name a component unless
     no other id is in it.
     """

@@ -7,6 +7,7 @@ import pytest
 import xxhash
 from odd_rows import ODD_TEXTS
 
+from bazaar.llm import simhash
 from bazaar.llm.components import connected_components
 from bazaar.llm.simhash import fingerprint_of, gray_rank, link_groups, near_duplicates
 
@@ -70,6 +71,28 @@ def test_documents_against_all_pairs(spark, odd_dir):
     assert {(row.id, row.code % 2**64): row.component for row in found} == expected
 
 
+def test_crowded_runs_are_divided_without_losing_links(spark, monkeypatch):
+    random = np.random.default_rng(8)
+    codes = np.full(400, 0x9E3779B97F4A7C15, dtype=np.uint64)
+    for _ in range(4):
+        codes ^= np.uint64(1) << random.integers(0, 64, len(codes)).astype(np.uint64)
+    codes = np.unique(np.append(codes, clusters(random, 300))).view(np.int64)
+    table = spark.createDataFrame([(code,) for code in codes.tolist()], "code long")
+    monkeypatch.setattr(simhash, "RUN_CODES", 60)
+    runs = simhash._runs(table, 3)
+    assert runs.groupBy("mask", "bits").count().agg({"count": "max"}).first()[0] <= 60
+    assert runs.select("mask").distinct().count() > 4
+    found = {row.node: row.root for row in connected_components(simhash._links(table, 3)).collect()}
+    near = np.bitwise_count(codes[:, None] ^ codes) <= 3
+    expected = codes[plain_groups(near)]  # codes are sorted as unsigned, roots as signed
+    groups = {}
+    for code, name in zip(codes.tolist(), expected.tolist()):
+        groups.setdefault(name, set()).add(code)
+    assert {code: found.get(code, code) for code in codes.tolist()} == {
+        code: min(group) for group in groups.values() for code in group
+    }
+
+
 def test_odd_rows(odd, empty):
     rows = near_duplicates(odd, id_column="doc_id").collect()
     assert len(rows) == len(ODD_TEXTS)
