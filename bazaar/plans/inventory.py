@@ -631,15 +631,6 @@ def inventory_rule_anomalies(
     costs = led.groupBy("product_id").agg(F.sum("unit_cost").alias("c_sum"), F.count("unit_cost").alias("c_n"))
     led = led.join(on_hand, "product_id", "left").join(costs, "product_id", "left")
 
-    def hit(rule: str, table: str, df: DataFrame, cond: Column, rid: str, day: str) -> DataFrame:
-        return df.where(flag(cond)).select(
-            F.lit(rule).alias("rule"),
-            F.lit(table).alias("source_table"),
-            F.col(rid).alias("record_id"),
-            "product_id",
-            F.col(day).alias("event_date"),
-        )
-
     q = F.col("quantity")
     large = (F.col("transaction_type") == "adjustment") & (F.col("oh_n") > 0) & (
         F.abs(q) * 10 * F.col("oh_n") > F.col("oh_sum")
@@ -648,18 +639,29 @@ def inventory_rule_anomalies(
     weekend = F.dayofweek(day).isin(1, 7) | day.isin(*[lit_date(h) for h in holidays])
     cost = F.col("unit_cost")
     unusual = (F.col("c_n") > 0) & (F.abs(cost * F.col("c_n") - F.col("c_sum")) * 4 > F.col("c_sum"))
-    ledger_table, snapshot_table = "stg_inventory_transactions", "stg_inventory_snapshots"
-    parts = [
-        hit("large_adjustment", ledger_table, led, large, "transaction_id", "transaction_date"),
-        hit("rapid_depletion", snapshot_table, snaps, F.col("wow_change_percentage") < -50, "snapshot_id", "snapshot_date"),
-        hit("negative_stock", ledger_table, led, F.col("running_inventory_balance") < 0, "transaction_id", "transaction_date"),
-        hit("weekend_or_holiday", ledger_table, led, weekend, "transaction_id", "transaction_date"),
-        hit("unusual_cost", ledger_table, led, unusual, "transaction_id", "transaction_date"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rules = {
+        "large_adjustment": large,
+        "negative_stock": F.col("running_inventory_balance") < 0,
+        "weekend_or_holiday": weekend,
+        "unusual_cost": unusual,
+    }
+    # All rules see a ledger row together, so the ledger is read once.
+    hits = F.array_compact(F.array(*(F.when(cond, F.lit(rule)) for rule, cond in rules.items())))
+    ledger_hits = led.select(
+        F.explode(hits).alias("rule"),
+        F.lit("stg_inventory_transactions").alias("source_table"),
+        F.col("transaction_id").alias("record_id"),
+        "product_id",
+        F.col("transaction_date").alias("event_date"),
+    )
+    depleted = snaps.where(F.col("wow_change_percentage") < -50).select(
+        F.lit("rapid_depletion").alias("rule"),
+        F.lit("stg_inventory_snapshots").alias("source_table"),
+        F.col("snapshot_id").alias("record_id"),
+        "product_id",
+        F.col("snapshot_date").alias("event_date"),
+    )
+    return ledger_hits.unionByName(depleted)
 
 
 def economic_order_quantity(

@@ -8,7 +8,9 @@ from bazaar.sources.io import (
     mart_path,
     publish_view,
     read_raw,
+    read_raw_table,
     read_table,
+    save_table,
     table_path,
     warehouse_root,
     write_table,
@@ -25,7 +27,9 @@ __all__ = [
     "mart_path",
     "publish_view",
     "read_raw",
+    "read_raw_table",
     "read_table",
+    "save_table",
     "table_path",
     "warehouse_root",
     "write_table",

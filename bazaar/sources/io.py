@@ -140,6 +140,18 @@ def read_table(spark: SparkSession, root: str, name: str, layer: str | None = No
     return spark.read.parquet(mart_path(root, name, layer))
 
 
+def read_raw_table(spark: SparkSession, name: str, schema: str) -> DataFrame:
+    """Raw table ``name`` of a catalog schema, with its declared columns and types."""
+    return conform(spark.table(f"{schema}.{name}"), RAW_SCHEMAS[name], name)
+
+
+def save_table(df: DataFrame, name: str, layer: str) -> str:
+    """Rebuild catalog table ``name`` in the schema of its layer; returns the full name."""
+    df.sparkSession.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+    df.write.mode("overwrite").format("parquet").saveAsTable(f"{layer}.{name}")
+    return f"{layer}.{name}"
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a lazy staging result to SQL under ``name`` without storing it."""
     df.createOrReplaceTempView(name)
