@@ -11,6 +11,10 @@ from tokenizers import Tokenizer
 
 CACHED_WORDS = 1_000_000
 
+# Marks that end words; no special token of a vocabulary ends in one of them.
+END_MARKS = ",.;:!?*#$%&"
+LONGEST_ENDING = 4  # longer runs of marks are too rare to keep
+
 # Every word of such letters is one word to the tokenizers below, whatever the Unicode version.
 LATIN_END = "\u0250"
 
@@ -18,15 +22,15 @@ LATIN_END = "\u0250"
 class _Words(dict):
     """Token ids by word, as little-endian unsigned 32-bit integers.
 
-    A word ending in a comma or full stop after a letter is looked up without
-    it: both kinds of tokenizer below split there.  A word of Latin letters
-    goes straight to the library's merge model, past its splitting rules.
+    Marks that end a word after a letter are looked up apart from it: both kinds
+    of tokenizer below split there.  A word of Latin letters goes straight to the
+    library's merge model, past its splitting rules.
     """
 
     def __init__(self, library: Tokenizer, spaced: bool):
         super().__init__()
         self.library, self.model, self.spaced = library, library.model, spaced
-        self.marks = {mark: self.whole(mark) for mark in ",."}
+        self.marks: dict[str, bytes] = {}
         # Byte-level vocabularies write each byte as a printable character.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [byte for byte in range(256) if byte not in plain]
@@ -46,11 +50,19 @@ class _Words(dict):
             word = self.space + word
         return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
 
+    def ending(self, marks: str) -> bytes:
+        found = self.marks.get(marks)
+        if found is None:
+            found = self.whole(marks)
+            if len(marks) <= LONGEST_ENDING:
+                self.marks[marks] = found
+        return found
+
     def __missing__(self, word: str) -> bytes:
         if word.isalpha() and (word.isascii() or max(word) < LATIN_END and word.lower().isalpha()):
             found = self.letters(word)
-        elif word[-1] in self.marks and word[-2:-1].lower().isalpha():
-            found = self[word[:-1]] + self.marks[word[-1]]
+        elif (bare := word.rstrip(END_MARKS)) != word and bare[-1:].lower().isalpha():
+            found = self[bare] + self.ending(word[len(bare) :])
         else:
             found = self.whole(f" {word}" if self.spaced and word[0] != "\n" else word)
         if len(self) >= CACHED_WORDS:

@@ -16,7 +16,7 @@ from bazaar.llm.token_files import read_token_file, write_token_file
 from bazaar.llm.tokens import encoder, tokenizer_path
 
 BYTES, WORDS = (tokenizer_path(name) for name in ("byte_bpe_50k.json", "word_bpe_49k.json"))
-PARTS = ["a", "The", "É", "é", "'s", " ", " ", " ", "\n", "\t", ",", ".", "12", "<|endoftext|>", "İ", "ǀ", "ǅ", "\xa0", "́"]
+PARTS = ["a", "The", "É", "é", "'s", " ", " ", " ", "\n", "\t", ",", ".", "!", "&&", ";", "12", "<|endoftext|>", "İ", "ǀ", "ǅ", "\xa0", "́"]
 
 
 def library_ids(path, text):
