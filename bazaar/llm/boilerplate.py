@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .simhash import fingerprint_groups, simhash
 from .storage import kept
 
 MAX_RATIO = 0.05
@@ -21,8 +22,8 @@ def boilerplate_lines(
 ) -> DataFrame:
     """For each ``site`` the hashes of the ``lines`` on more than ``max_ratio`` of its pages.
 
-    Pages with the same text count once, as copies of a page don't make its
-    lines boilerplate, and so do repeats of a line within a page.  A line must
+    Near copies of a page count as one page, as copies don't make its lines
+    boilerplate, and so do repeats of a line within a page.  A line must
     be on ``min_pages`` pages at least, without which every line of a tiny site
     would be frequent.  Blank lines, null texts and null sites are left out.
     A site's list stays short: it has at most ``1 / max_ratio`` times the lines
@@ -32,12 +33,14 @@ def boilerplate_lines(
     lines = F.transform(F.filter(lines, lambda line: line != ""), lambda line: F.xxhash64(line))
     pages = pages.where(F.col(site_column).isNotNull() & F.col(text_column).isNotNull())
     # A null line stands for the page itself, so one count serves both.
-    rows = pages.select(
-        F.col(site_column).alias("site"),
-        F.xxhash64(text_column).alias("page"),
-        F.explode(F.concat(F.array(F.lit(None).cast("long")), lines)).alias("line"),
-    )
-    counts = rows.distinct().groupBy("site", "line").agg(F.count("*").alias("pages"))
+    lines = F.concat(F.array(F.lit(None).cast("long")), lines)
+    rows = pages.select(F.col(site_column).alias("site"), simhash(text_column).alias("code"), lines.alias("lines"))
+    # Apart from the select above, so that a fingerprint is taken for each page, not for each line.
+    rows = rows.select("site", "code", F.explode("lines").alias("line"))
+    rows = kept(rows.distinct())
+    groups = fingerprint_groups(kept(rows.where("line is null").select("code").distinct()))
+    rows = rows.join(groups, "code").select("site", "root", "line").distinct()
+    counts = rows.groupBy("site", "line").agg(F.count("*").alias("pages"))
     counts = kept(counts.where((F.col("pages") >= min_pages) | F.col("line").isNull()))
     totals = counts.where("line is null").select("site", F.col("pages").alias("all_pages"))
     frequent = counts.where("line is not null").join(totals, "site")

@@ -231,6 +231,18 @@ def _links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     return rows.sortWithinPartitions("mask", "bits").mapInArrow(links, "a long, b long")
 
 
+def fingerprint_groups(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``code`` and ``root``, equal for all fingerprints that links of ``max_bits`` bits connect.
+
+    ``fingerprints`` has distinct longs ``code`` and is read twice, so it should be stored.
+    """
+    codes = fingerprints.select("code")
+    roots = connected_components(_links(codes, max_bits))
+    return codes.join(roots, F.col("code") == F.col("node"), "left").select(
+        "code", F.coalesce("root", "code").alias("root")
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -247,10 +259,7 @@ def near_duplicates(
     """
     docs = kept(docs.select(F.col(id_column).alias("id"), simhash(text_column, width).alias("code")))
     firsts = kept(docs.groupBy("code").agg(F.min("id").alias("first")))
-    roots = connected_components(_links(firsts.select("code"), max_bits))
-    rooted = firsts.join(roots, F.col("code") == F.col("node"), "left").select(
-        "code", "first", F.coalesce("root", "code").alias("root")
-    )
+    rooted = firsts.join(fingerprint_groups(firsts, max_bits), "code")
     named = rooted.groupBy("root").agg(F.min("first").alias("component"))
     components = rooted.join(named, "root").select("code", "component")
     return docs.join(components, "code").select("id", "code", "component")

@@ -108,6 +108,22 @@ def test_boilerplate_goes_by_site(spark, odd, empty):
     assert without_boilerplate(empty, site_column="words").count() == 0
 
 
+def test_near_copies_do_not_make_boilerplate(spark):
+    random = np.random.default_rng(9)
+    # Invented words; a third of the site are copies of one page with a word changed in one of its lines.
+    line = lambda n: " ".join(f"w{x}" for x in random.integers(0, 5000, n))
+    original = [line(60) for _ in range(6)]
+    texts = []
+    for i in range(40):
+        words = original[i % 6].split()
+        words[i] = f"changed{i}"
+        texts.append("\n".join([*original[: i % 6], " ".join(words), *original[i % 6 + 1 :]]))
+    texts += [f"Home | About\n{line(80)}\n{line(50)}" for _ in range(80)]
+    docs = spark.createDataFrame([(i, "a", text) for i, text in enumerate(texts)], "n int, source string, text string")
+    found = {row.n: row.text for row in without_boilerplate(docs).collect()}
+    assert found == {i: text.removeprefix("Home | About\n") for i, text in enumerate(texts)}
+
+
 def test_repeated_words_equal_their_definition():
     random = np.random.default_rng(5)
     for n in range(60):
