@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import kept
+from .storage import kept, stored
 from .tokens import encoder
 
 PIECES = "id long, start long, length long, tokens binary, doc_tokens long, task long, place long"
@@ -93,11 +93,8 @@ def number_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def sequence_digests(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 1024) -> DataFrame:
-    """Where each piece lies and the checksum of its ids, without the ids themselves."""
-    crc32 = F.crc32("tokens").alias("ids_crc32")
-    pieces = split_documents(docs, tokenizer, end_id, longest)
-    pieces = kept(pieces.select("id", "start", "length", crc32, "doc_tokens", "task", "place"))
+def _with_digests(pieces: DataFrame, *more: str) -> DataFrame:
+    """The numbered pieces by name, with the columns ``more`` at the end."""
     return number_sequences(pieces).select(
         F.col("id").alias("doc_id"),
         "start",
@@ -106,4 +103,18 @@ def sequence_digests(docs: DataFrame, tokenizer: str, end_id: int, longest: int
         "doc_tokens",
         "sequence_id",
         F.lit(0).cast("long").alias("offset"),
+        *more,
     )
+
+
+def sequence_digests(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 1024) -> DataFrame:
+    """Where each piece lies and the checksum of its ids, without the ids themselves."""
+    crc32 = F.crc32("tokens").alias("ids_crc32")
+    pieces = split_documents(docs, tokenizer, end_id, longest)
+    return _with_digests(kept(pieces.select("id", "start", "length", crc32, "doc_tokens", "task", "place")))
+
+
+def training_sequences(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 1024) -> DataFrame:
+    """The columns of ``sequence_digests`` and ``tokens``, each piece's ids as little-endian unsigned 32-bit numbers."""
+    pieces = split_documents(docs, tokenizer, end_id, longest).withColumn("ids_crc32", F.crc32("tokens"))
+    return _with_digests(stored(pieces, "sequences"), "tokens")

@@ -35,6 +35,13 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Like ``kept``, but as a compressed table, for rows with texts or tokens."""
+    path = new_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder that came from ``new_path`` in this run."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
