@@ -9,7 +9,7 @@ from .simhash import fingerprint_groups, simhash
 from .storage import kept
 
 MAX_RATIO = 0.05
-MIN_PAGES = 5
+MIN_PAGES = 3  # two pages may share a quotation
 BROADCAST_LINES = 1_000_000  # line hashes, 8 bytes each
 
 

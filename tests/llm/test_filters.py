@@ -108,6 +108,14 @@ def test_boilerplate_goes_by_site(spark, odd, empty):
     assert without_boilerplate(empty, site_column="words").count() == 0
 
 
+def test_boilerplate_of_small_sites(spark):
+    texts = [("small", f"Home | About\nfirst words of page {i}, number {i * i}") for i in range(3)]
+    texts += [("pair", f"As they say\nother words on page {i}, number {i * i}") for i in range(2)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "n int, source string, text string")
+    found = {row.n: row.text for row in without_boilerplate(docs).collect()}
+    assert found == {i: text.removeprefix("Home | About\n") for i, (_, text) in enumerate(texts)}
+
+
 def test_near_copies_do_not_make_boilerplate(spark):
     random = np.random.default_rng(9)
     # Invented words; a third of the site are copies of one page with a word changed in one of its lines.
