@@ -43,6 +43,52 @@ LICENSE_TEXTS = [
         " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
         " option) any later version.",
     ),
+    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
+    (
+        "GPL-2.0",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU"
+        " General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your"
+        " option) any later version.",
+    ),
+    ("LGPL-2.0", "licensed under the GNU Library General Public License, version 2"),
+    (
+        "LGPL-2.0",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU"
+        " Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your"
+        " option) any later version.",
+    ),
+    ("LGPL-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
+    (
+        "LGPL-2.1",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU"
+        " Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your"
+        " option) any later version.",
+    ),
+    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
+    (
+        "LGPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
+        " Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
+        " option) any later version.",
+    ),
+    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
+    (
+        "AGPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
+        " Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
+        " option) any later version.",
+    ),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal"),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
@@ -101,7 +147,8 @@ def find_licenses(
     words; shorter ones say too little and are ignored, like null ones.
     ``containment`` is the largest share of a template's five-word shingles found
     in one window.  Windows come in sizes by powers of two, each overlapping the
-    next so that a template of that size lies whole in one of them.  Documents
+    next so that a template of that size lies whole in one of them.  Where templates
+    of several licenses match the same place, the one that fits best counts.  Documents
     without a match, null and empty texts have no row; ids may repeat or be null
     and count as one document.
     """
@@ -116,7 +163,8 @@ def find_licenses(
         .collect()
     }
     found = "id {}, license string, containment double"
-    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    row = F.monotonically_increasing_id().alias("row")
+    docs = docs.select(row, F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     if not sizes:
         return docs.sparkSession.createDataFrame([], found.format(docs.schema["id"].dataType.simpleString()))
     most = max(bands for _, _, bands in sizes.values())
@@ -144,8 +192,8 @@ def find_licenses(
     )
     rows = _shingled(docs, "text").drop("text").where(F.size("shingles") > 0)
     rows = with_value(rows, "all", signatures("shingles"))
-    rows = rows.select("id", "shingles", "all", F.explode(classes).alias("class"))
-    rows = rows.select("id", "shingles", "class", F.posexplode(F.slice("all", F.lit(1), F.col("class.bands"))).alias("band", "hashes"))
+    rows = rows.select("row", "id", "shingles", "all", F.explode(classes).alias("class"))
+    rows = rows.select("row", "id", "shingles", "class", F.posexplode(F.slice("all", F.lit(1), F.col("class.bands"))).alias("band", "hashes"))
     starts = F.sequence(F.lit(0), F.size("shingles") - 1, F.col("class.step"))
     rows = rows.select("*", F.explode(starts).alias("start"))
     width = F.col("class.size") + F.col("class.step") - 1
@@ -157,9 +205,39 @@ def find_licenses(
     )
     window = F.slice("shingles", F.col("start") + 1, width)
     containment = F.size(F.array_intersect("wanted", window)) / F.size("wanted")
-    return (
-        matched.select("id", "license", containment.alias("containment"))
-        .where(F.col("containment") >= min_containment)
-        .groupBy("id", "license")
-        .agg(F.max("containment").alias("containment"))
+    matched = matched.select("row", "id", "license", "wanted", "start", window.alias("window"), containment.alias("containment"))
+    places = _places(matched.where(F.col("containment") >= min_containment))
+    return _best_fits(places, max(sizes)).groupBy("id", "license").agg(F.max("containment").alias("containment"))
+
+
+def _places(matched: DataFrame) -> DataFrame:
+    """Where in its window each template fits best: shingles ``first`` to ``end``, and the share ``fit`` held there."""
+    size = F.size("wanted")
+    offsets = F.sequence(F.lit(0), F.greatest(F.size("window") - size, F.lit(0)))
+    held = lambda at: F.size(F.array_intersect("wanted", F.slice("window", at + 1, size)))
+    best = F.array_max(F.transform(offsets, lambda at: F.struct(held(at).alias("held"), (-at).alias("back"))))
+    first = F.col("start") - F.col("best.back")
+    return with_value(matched, "best", best).select(
+        "row", "id", "license", "containment", first.alias("first"), (first + size).alias("end"), (F.col("best.held") / size).alias("fit")
+    ).distinct()
+
+
+def _best_fits(places: DataFrame, longest: int) -> DataFrame:
+    """``places`` without those that overlap a better fit of another license.
+
+    Places are compared within blocks of ``longest`` shingles, so a text with
+    many notices costs no more than its length.
+    """
+    columns = places.columns
+    block = lambda at: F.floor(at / longest)
+    blocks = places.withColumn("block", F.explode(F.sequence(block(F.col("first")), block(F.col("end") - 1))))
+    blocks = blocks.groupBy("row", "block").agg(F.collect_list(F.struct(*columns)).alias("all"))
+    blocks = blocks.select("all", F.explode("all").alias("own"))
+    better = lambda other: (
+        (other["license"] != F.col("own.license"))
+        & (other["fit"] > F.col("own.fit"))
+        & (other["first"] < F.col("own.end"))
+        & (other["end"] > F.col("own.first"))
     )
+    judged = blocks.select("own.*", F.exists("all", better).alias("beaten"))
+    return judged.groupBy(*columns).agg(F.max("beaten").alias("beaten")).where("not beaten").drop("beaten")

@@ -77,6 +77,7 @@ def test_licenses(spark, odd, empty):
     notices = [
         ("MIT", f"{filler}. Released under the MIT License. {filler}"),
         ("GPL-3.0", "This work is LICENSED under the GNU General Public License, version 3."),
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
         (None, f"{filler} licensed under nothing"),
         (None, None),
     ]
@@ -88,6 +89,9 @@ def test_licenses(spark, odd, empty):
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(notices)], "doc_id long, text string")
     found = {(row.id, row.license) for row in find_licenses(docs, license_templates(spark)).collect()}
     assert found == {(i, name) for i, (name, _) in enumerate(notices) if name}
+    texts = dict(map(tuple, license_templates(spark).collect()))
+    both = spark.createDataFrame([(1, f"{texts['GPL-2.0']} {texts['AGPL-3.0']}")], "doc_id long, text string")
+    assert {row.license for row in find_licenses(both, license_templates(spark)).collect()} == {"GPL-2.0", "AGPL-3.0"}
     assert find_licenses(odd, license_templates(spark)).count() == 0
     assert find_licenses(empty, license_templates(spark)).count() == 0
     assert find_licenses(odd, license_templates(spark).where("false")).count() == 0
