@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from .boilerplate import without_boilerplate
 from .contamination import benchmark_overlap, is_contaminated
+from .exact_copies import exact_copies
 from .languages import held_out, language, learn_languages
+from .lexical_search import best_documents
 from .licenses import find_licenses, license_templates
 from .packing import sequence_digests
 from .quality import quality_verdicts
@@ -99,3 +101,19 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The license notices and texts in every document."""
     found = find_licenses(read_table(spark, folder, "documents"), license_templates(spark))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the copy of its text that stays, and how many copies there are."""
+    found = exact_copies(read_table(spark, folder, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, rare words counting most."""
+    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return best_documents(docs, items).select(
+        F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score"
+    )
