@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .simhash import fingerprint_groups, simhash
+from .near_pages import page_groups, with_sketch
 from .storage import kept
+from .words import with_value
 
 MAX_RATIO = 0.05
 MIN_PAGES = 3  # two pages may share a quotation
@@ -34,12 +35,13 @@ def boilerplate_lines(
     pages = pages.where(F.col(site_column).isNotNull() & F.col(text_column).isNotNull())
     # A null line stands for the page itself, so one count serves both.
     lines = F.concat(F.array(F.lit(None).cast("long")), lines)
-    rows = pages.select(F.col(site_column).alias("site"), simhash(text_column).alias("code"), lines.alias("lines"))
-    # Apart from the select above, so that a fingerprint is taken for each page, not for each line.
-    rows = rows.select("site", "code", F.explode("lines").alias("line"))
-    rows = kept(rows.distinct())
-    groups = fingerprint_groups(kept(rows.where("line is null").select("code").distinct()))
-    rows = rows.join(groups, "code").select("site", "root", "line").distinct()
+    rows = pages.select(F.col(site_column).alias("site"), lines.alias("lines"), F.col(text_column).alias("text"))
+    # Computed once for each page, not for each line; only the page's own row keeps its sketch.
+    rows = with_value(with_sketch(rows, "text").drop("text"), "page", F.xxhash64("sketch"))
+    rows = rows.select("site", "page", "sketch", F.explode("lines").alias("line"))
+    rows = kept(rows.withColumn("sketch", F.when(F.col("line").isNull(), F.col("sketch"))).distinct())
+    groups = page_groups(rows.where("line is null").select("page", "sketch"))
+    rows = rows.join(groups, "page").select("site", "root", "line").distinct()
     counts = rows.groupBy("site", "line").agg(F.count("*").alias("pages"))
     counts = kept(counts.where((F.col("pages") >= min_pages) | F.col("line").isNull()))
     totals = counts.where("line is null").select("site", F.col("pages").alias("all_pages"))

@@ -9,8 +9,6 @@ extended word by word.
 
 from __future__ import annotations
 
-from functools import reduce
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +18,7 @@ from .words import gram_hashes, lower_words, with_value, word_hashes
 
 SPAN_WORDS = 13
 GRAM_WORDS = 5
-BROADCAST_ANCHORS = 50_000  # fingerprints of items, each with up to 21 words, sent out at a time
+BROADCAST_HASHES = 4_000_000  # fingerprints of items, 8 bytes each
 
 
 def _anchors(texts: DataFrame, gram: int, span: int) -> DataFrame:
@@ -44,7 +42,7 @@ def _anchors(texts: DataFrame, gram: int, span: int) -> DataFrame:
     return rows.withColumn("at", at.cast("int")).drop("window", "grams")
 
 
-def _same_words(ours: Column, theirs: str) -> Column:
+def _same_words(ours: str, theirs: str) -> Column:
     """How many words two arrays have in common from their start."""
     same = F.zip_with(ours, theirs, lambda a, b: F.coalesce(a == b, F.lit(False)))
     differs = F.array_position(same, F.lit(False))
@@ -59,28 +57,24 @@ def _words_before(at: Column, most: int) -> Column:
 def _matches(docs: DataFrame, items: DataFrame, gram: int, span: int) -> DataFrame:
     """``id``, ``item``, and ``hit``: the document's words from ``start`` to before ``end`` match."""
     around = span - gram
-    own = _anchors(items, gram, span).select(
-        "hash",
-        "item",
-        F.slice("words", F.col("at") + 1, gram).alias("gram"),
-        _words_before(F.col("at"), around).alias("left"),
-        F.slice("words", F.col("at") + gram + 1, around).alias("right"),
-    )
-    own = kept(own)
-    found = []
-    parts = max(1, ceil(own.count() / BROADCAST_ANCHORS))
-    for part in range(parts):
-        anchors = own.where(F.pmod("hash", F.lit(parts)) == part)
-        rows = _anchors(docs, gram, span).join(F.broadcast(anchors), "hash")
-        rows = rows.where(F.slice("words", F.col("at") + 1, gram) == F.col("gram"))
-        before = _same_words(_words_before(F.col("at"), around), "left")
-        after = _same_words(F.slice("words", F.col("at") + gram + 1, around), "right")
-        start, end = F.col("at") - before, F.col("at") + gram + after
-        # Computed after the join: as part of it this would slow down each of the
-        # many fingerprints that match nothing.
-        rows = with_value(rows, "hit", F.struct(start.alias("start"), end.alias("end")))
-        found.append(rows.where(F.col("hit.end") - F.col("hit.start") >= span).select("id", "item", "hit"))
-    return reduce(DataFrame.unionAll, found)
+
+    def anchored(*names: str) -> list[Column]:
+        words = F.slice("words", F.col("at") + 1, gram)
+        after = F.slice("words", F.col("at") + gram + 1, around)
+        values = words, _words_before(F.col("at"), around), after
+        return [F.col("hash"), *(value.alias(name) for value, name in zip(values, names))]
+
+    own = kept(_anchors(items, gram, span).select("item", *anchored("gram", "left", "right")))
+    hashes = kept(own.select("hash").distinct())
+    side = F.broadcast(hashes) if hashes.count() <= BROADCAST_HASHES else hashes
+    # Most fingerprints of documents are in no item; the few others take the words around them along.
+    rows = _anchors(docs, gram, span).join(side, "hash", "left_semi")
+    rows = rows.select("id", "at", *anchored("own_gram", "before", "after")).join(own, "hash")
+    rows = rows.where(F.col("own_gram") == F.col("gram"))
+    start = F.col("at") - _same_words("before", "left")
+    end = F.col("at") + gram + _same_words("after", "right")
+    rows = with_value(rows, "hit", F.struct(start.alias("start"), end.alias("end")))
+    return rows.where(F.col("hit.end") - F.col("hit.start") >= span).select("id", "item", "hit")
 
 
 def benchmark_overlap(
@@ -90,27 +84,29 @@ def benchmark_overlap(
     item_column: str = "item_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """For each document ``id`` its ``n_words``, ``n_hit`` and the sorted ``items`` found in it.
+    """For each document its ``id``, ``text_key``, ``n_words``, ``n_hit`` and the sorted ``items`` found in it.
 
     A word is hit when it lies in 13 words that also follow each other in an
     item, or in the whole of a shorter item.  Words are runs of letters and
     digits, A-Z as a-z.  Null texts and texts without words have none and match
-    nothing.  An item with a null id hits words but is not listed; documents
-    that share an id count as one, with the most words of them.
+    nothing.  An item with a null id hits words but is not listed.  Ids may
+    repeat or be null: each row of ``docs`` gives one of the result.
     """
-    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    docs = with_value(docs, "words", lower_words("text")).drop("text")
+    # What is found depends on the text alone, so rows with the same id and text share their matches.
+    key = F.struct(F.col(id_column).alias("id"), text_key(text_column).alias("text_key"))
+    docs = with_value(docs.select(F.col(text_column).alias("text"), key.alias("key")), "id", F.col("key"))
+    docs = with_value(docs, "words", lower_words("text")).drop("text", "key")
     items = items.select(F.col(item_column).cast("string").alias("item"), lower_words(text_column).alias("words"))
     items = kept(items.where(F.size("words") > 0).distinct())
     size = F.least(F.size("words"), F.lit(SPAN_WORDS))
     spans = [row[0] for row in items.select(size).distinct().collect()]  # 13 values at most
-    rows = docs.select("id", F.size("words").cast("long").alias("n_words"), *_no_match())
+    rows = docs.select("id", F.size("words").cast("long").alias("n_words"), F.lit(1).alias("copies"), *_no_match())
     for span in sorted(spans):
         # Items of fewer words than a span match as a whole, so each of their lengths is a span.
         part = items.where(size == span)
         matches = _matches(docs, part, GRAM_WORDS if span == SPAN_WORDS else span, span)
         rows = rows.unionByName(
-            matches.select("id", F.lit(0).cast("long").alias("n_words"), "item", "hit")
+            matches.select("id", F.lit(0).cast("long").alias("n_words"), F.lit(0).alias("copies"), "item", "hit")
         )
     covered = F.aggregate(
         F.array_sort(F.collect_set("hit")),
@@ -121,11 +117,19 @@ def benchmark_overlap(
         ),
         lambda done: done.words.cast("long"),
     )
-    return rows.groupBy("id").agg(
+    found = rows.groupBy("id").agg(
         F.max("n_words").alias("n_words"),
         covered.alias("n_hit"),
         F.array_sort(F.collect_set("item")).alias("items"),
+        F.sum("copies").alias("copies"),
     )
+    found = found.select("*", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
+    return found.select("id.id", "id.text_key", "n_words", "n_hit", "items")
+
+
+def text_key(text: Column | str) -> Column:
+    """What ``benchmark_overlap`` tells texts apart by."""
+    return F.md5(F.coalesce(text, F.lit("")))
 
 
 def _no_match() -> list[Column]:

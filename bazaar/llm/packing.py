@@ -6,12 +6,14 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import kept, stored
 from .tokens import encoder
 
+CACHED_BYTES = 48_000_000  # of encoded words, in each Python process
+BATCH_BYTES = 1_000_000  # of token ids that are handed on together
 PIECES = "id long, start long, length long, tokens binary, doc_tokens long, task long, place long"
 
 
@@ -45,23 +47,22 @@ def split_documents(
     end = end_id.to_bytes(4, "little")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, task, places = encoder(tokenizer), TaskContext.get().partitionId(), {}
+        own, task, places = encoder(tokenizer, CACHED_BYTES), TaskContext.get().partitionId(), {}
+        rows: list[tuple] = []
+        size = 0
         for batch in batches:
-            rows: list[tuple] = []
-            size = 0
-            for key, text in zip(batch[0].to_pylist(), batch[1]):
-                ids = own.encode(text.as_py()) + end
+            for key, text in zip(*batch.columns):
+                key, ids = key.as_py(), own.encode(text.as_py()) + end
                 start, total = 0, len(ids) // 4
                 for length in binary_lengths(total, longest):
                     place = places[length] = places.get(length, -1) + 1
                     piece = ids[4 * start : 4 * (start + length)]
                     rows.append((key, start, length, piece, total, task, place))
-                    start += length
-                size += len(ids)
-                if size > 16_000_000:
-                    yield _batch(rows)
-                    rows, size = [], 0
-            yield _batch(rows)
+                    start, size = start + length, size + len(piece)
+                    if size >= BATCH_BYTES:
+                        yield _batch(rows)
+                        rows, size = [], 0
+        yield _batch(rows)
 
     return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(pieces, PIECES)
 
@@ -73,29 +74,30 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
-def number_sequences(pieces: DataFrame) -> DataFrame:
+def number_sequences(pieces: DataFrame, longest: int = 1024) -> DataFrame:
     """Give each piece its ``sequence_id``: those of one length are in a row, shortest first.
 
     ``pieces`` must be stored, as ``task`` and ``place`` have to stay what they
-    are while they are counted and numbered.  The counts have a row for each
-    length and task, so adding them up is small work at any size.
+    are while they are counted and numbered.  Each task has one row of counts, by
+    length, so adding them up and sending them out is small work at any size.
     """
-    counts = pieces.groupBy("length", "task").count().collect()
-    first, offsets = 0, []
-    for length, task, count in sorted(map(tuple, counts)):
-        offsets.append((length, task, first))
-        first += count
-    table = pieces.sparkSession.createDataFrame(offsets, "length long, task long, first long")
-    return (
-        pieces.join(F.broadcast(table), ["length", "task"])
-        .withColumn("sequence_id", F.col("first") + F.col("place"))
-        .drop("first", "task", "place")
-    )
-
-
-def _with_digests(pieces: DataFrame, *more: str) -> DataFrame:
+    lengths = [1 << bit for bit in range(longest.bit_length())]
+    counts = pieces.groupBy("task").agg(*(F.count_if(F.col("length") == n).alias(f"n{n}") for n in lengths))
+    earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    every = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    firsts, shorter = [], F.lit(0)
+    for n in lengths:
+        firsts.append(shorter + F.coalesce(F.sum(f"n{n}").over(earlier), F.lit(0)))
+        shorter = shorter + F.sum(f"n{n}").over(every)
+    counts = counts.select("task", F.array(*firsts).alias("firsts"))
+    first = F.get("firsts", F.log2("length").cast("int"))
+    numbered = pieces.join(F.broadcast(counts), "task").withColumn("sequence_id", first + F.col("place"))
+    return numbered.drop("firsts", "task", "place")
+
+
+def _with_digests(pieces: DataFrame, longest: int, *more: str) -> DataFrame:
     """The numbered pieces by name, with the columns ``more`` at the end."""
-    return number_sequences(pieces).select(
+    return number_sequences(pieces, longest).select(
         F.col("id").alias("doc_id"),
         "start",
         "length",
@@ -111,10 +113,10 @@ def sequence_digests(docs: DataFrame, tokenizer: str, end_id: int, longest: int
     """Where each piece lies and the checksum of its ids, without the ids themselves."""
     crc32 = F.crc32("tokens").alias("ids_crc32")
     pieces = split_documents(docs, tokenizer, end_id, longest)
-    return _with_digests(kept(pieces.select("id", "start", "length", crc32, "doc_tokens", "task", "place")))
+    return _with_digests(kept(pieces.select("id", "start", "length", crc32, "doc_tokens", "task", "place")), longest)
 
 
 def training_sequences(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 1024) -> DataFrame:
     """The columns of ``sequence_digests`` and ``tokens``, each piece's ids as little-endian unsigned 32-bit numbers."""
     pieces = split_documents(docs, tokenizer, end_id, longest).withColumn("ids_crc32", F.crc32("tokens"))
-    return _with_digests(stored(pieces, "sequences"), "tokens")
+    return _with_digests(stored(pieces, "sequences"), longest, "tokens")

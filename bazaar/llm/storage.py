@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``, or one in the warehouse where that is unset.
+    """The folder in ``spark.checkpoint.dir``, which the driver and all executors reach.
 
-    Executors and the driver all reach both, so whatever is kept there
-    survives the loss of an executor.
+    What is kept there survives the loss of an executor.  Where the setting is
+    missing, a local session takes a folder in its warehouse; a cluster fails, as it
+    would lose what each machine writes to its own disk.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    path = path or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+    if not path:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path

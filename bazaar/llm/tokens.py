@@ -9,7 +9,9 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
+CACHED_BYTES = 160_000_000  # of words and their ids, in each Python process
+WORD_BYTES = 160  # about what a word and its ids take up
+LONGEST_CACHED = 100  # characters; longer words are too rare to keep
 
 # Marks that end words; no special token of a vocabulary ends in one of them.
 END_MARKS = ",.;:!?*#$%&"
@@ -27,10 +29,12 @@ class _Words(dict):
     library's merge model, past its splitting rules.
     """
 
-    def __init__(self, library: Tokenizer, spaced: bool):
+    def __init__(self, library: Tokenizer, spaced: bool, cached_bytes: int):
         super().__init__()
         self.library, self.model, self.spaced = library, library.model, spaced
         self.marks: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.most = cached_bytes // WORD_BYTES // 2
         # Byte-level vocabularies write each byte as a printable character.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [byte for byte in range(256) if byte not in plain]
@@ -59,13 +63,19 @@ class _Words(dict):
         return found
 
     def __missing__(self, word: str) -> bytes:
-        if word.isalpha() and (word.isascii() or max(word) < LATIN_END and word.lower().isalpha()):
-            found = self.letters(word)
-        elif (bare := word.rstrip(END_MARKS)) != word and bare[-1:].lower().isalpha():
-            found = self[bare] + self.ending(word[len(bare) :])
-        else:
-            found = self.whole(f" {word}" if self.spaced and word[0] != "\n" else word)
-        if len(self) >= CACHED_WORDS:
+        found = self.older.get(word)
+        if found is None:
+            if word.isalpha() and (word.isascii() or max(word) < LATIN_END and word.lower().isalpha()):
+                found = self.letters(word)
+            elif (bare := word.rstrip(END_MARKS)) != word and bare[-1:].lower().isalpha():
+                found = self[bare] + self.ending(word[len(bare) :])
+            else:
+                found = self.whole(f" {word}" if self.spaced and word[0] != "\n" else word)
+            if len(word) > LONGEST_CACHED:
+                return found
+        if len(self) >= self.most:
+            # Words still in use move over from the older half; the others are dropped with it.
+            self.older = dict(self)
             self.clear()
         self[word] = found
         return found
@@ -83,7 +93,7 @@ class TextEncoder:
     either way.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_bytes: int = CACHED_BYTES):
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         self.library = Tokenizer.from_file(path)
@@ -97,7 +107,7 @@ class TextEncoder:
             and not before["add_prefix_space"]
         )
         self.dropped = steps[0].get("type") == "Split" and steps[0]["behavior"] == "Removed"
-        self.words = _Words(self.library, self.spaced)
+        self.words = _Words(self.library, self.spaced, cached_bytes)
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; none for a null or empty text."""
@@ -114,10 +124,10 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, cached_bytes: int = CACHED_BYTES) -> TextEncoder:
     """One encoder per file and Python process, so that tasks share its cache."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return TextEncoder(path)
+    return TextEncoder(path, cached_bytes)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

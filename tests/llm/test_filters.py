@@ -64,6 +64,15 @@ def test_contamination_of_the_tables(spark, sf001):
     assert found == plain and any(hit for _, hit, _ in plain.values())
 
 
+def test_contamination_by_row(spark):
+    item = " ".join(f"w{i}" for i in range(20))
+    texts = [(None, item), (None, "clean"), (1, item), (1, "clean words"), (1, f"{item} and more"), (2, None), (2, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = benchmark_overlap(docs, spark.createDataFrame([("a", item)], "item_id string, text string")).collect()
+    expected = [(None, 20, 20), (None, 1, 0), (1, 20, 20), (1, 2, 0), (1, 22, 20), (2, 0, 0), (2, 0, 0)]
+    assert sorted(((row.id, row.n_words, row.n_hit) for row in found), key=str) == sorted(expected, key=str)
+
+
 def test_contamination_without_rows(spark, odd, empty):
     items = spark.createDataFrame([(None, "word")], "item_id long, text string")
     assert benchmark_overlap(empty, items).count() == 0
