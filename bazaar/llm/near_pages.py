@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .storage import kept
-from .words import gram_hashes, lower_words, with_value, word_hashes
+from .words import gram_hashes, with_value, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-SKETCH_HASHES = 64
-BANDS, BAND_HASHES = 8, 4  # pages of the least similarity share a band in 98 of 100 cases
+SKETCH_HASHES = 32
+BANDS, BAND_HASHES = 6, 3  # pages of the least similarity share a band in 98 of 100 cases
 
 
 def with_sketch(pages: DataFrame, text_column: str) -> DataFrame:
-    """Adds ``sketch``, the smallest shingle hashes of each text; a short text is one shingle."""
-    pages = with_value(pages, "word_hashes", word_hashes(lower_words(text_column)))
+    """Adds ``sketch``, the smallest shingle hashes of each text; a short text is one shingle.
+
+    Words are what stands between spaces: copies need no finer rule, and this one is quick.
+    """
+    pages = with_value(pages, "word_hashes", word_hashes(F.split(text_column, " ")))
     pages = with_value(pages, "shingles", gram_hashes("word_hashes", SHINGLE_WORDS))
     smallest = F.slice(F.sort_array(F.array_distinct("shingles")), 1, SKETCH_HASHES)
     whole = F.array(F.xxhash64("word_hashes"))
