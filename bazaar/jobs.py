@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from bazaar.functions import as_date, as_timestamp
 from bazaar.operators import quality
-from bazaar.plans import builds, catalog, gold, history, inventory, reviews, sales, silver
+from bazaar.plans import baskets, builds, catalog, gold, history, inventory, reviews, sales, silver, stock_matching
 from bazaar.sources import RAW_SCHEMAS, RawTables, warehouse_root
 
 AS_OF = silver.AS_OF
@@ -410,6 +410,30 @@ def single_supplier_risk(spark: SparkSession, root: str) -> DataFrame:
     return inventory.single_supplier_risk(Stock(spark, root).links)
 
 
+def fifo_cost_of_sales(spark: SparkSession, root: str) -> DataFrame:
+    """What the units of each sale cost when they were bought, first in, first out."""
+    return stock_matching.fifo_cost_of_sales(RawTables(spark, root).inventory_transactions)
+
+
+def stock_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Stock counts against the movements booked since the count before."""
+    raw = RawTables(spark, root)
+    return stock_matching.stock_count_reconciliation(raw.inventory_snapshots, raw.inventory_transactions)
+
+
+def stock_at_order(spark: SparkSession, root: str) -> DataFrame:
+    """The stock on record when each order line was placed, and whether it covered the line."""
+    staged = Staged(spark, root)
+    return stock_matching.stock_at_order(staged.order_items, staged.orders, staged.raw.inventory_snapshots)
+
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of active products in the same order, and how far above chance."""
+    staged = Staged(spark, root)
+    return baskets.products_bought_together(staged.order_items, staged.orders, staged.products)
+
+
 # ------------------------------------------------------------------- checks
 
 

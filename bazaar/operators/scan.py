@@ -1,4 +1,4 @@
-"""Running totals and positions per key that stay balanced under hot keys.
+"""Running totals, last values and positions per key that stay balanced under hot keys.
 
 A plain ``sum().over(Window.partitionBy(product).orderBy(...))`` sends every
 row of a product to one task; with one product holding a large share of the
@@ -22,7 +22,7 @@ positions, as a ``ROWS`` frame gives them.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,33 +53,79 @@ def _null_free_keys(df: DataFrame, cols: Sequence[str], prefix: str) -> tuple[Da
     return df, names
 
 
-def running_total(
+def _so_far(
     df: DataFrame,
     by: Sequence[str],
     buckets: Sequence[Column],
     order: Sequence[Column],
-    value: Column,
-    out: str,
+    values: dict[str, Column],
+    gather: Callable[[str], Column],
+    join: Callable[[Column, Column], Column],
     descending: bool = False,
 ) -> DataFrame:
-    """Add ``out``: running sum of ``value`` (NULL as 0) per ``by`` group in
-    ``order``, up to and including the row.
+    """Add each of ``values`` gathered over the rows of its ``by`` group up to and including the row.
 
-    ``buckets`` are expressions that follow ``order``: along it they rise (fall
-    if ``descending``), with NULLs last, such as a date and a range of ids.
+    ``gather`` aggregates rows, ``join`` puts what the earlier buckets and the row's own one give together.
     """
     cols = df.columns
     names = [f"__k{i}" for i in range(len(buckets))]
-    keyed = df.select("*", F.coalesce(value, F.lit(0)).alias("__v"), *(b.alias(n) for b, n in zip(buckets, names)))
+    gathered = [f"__v{i}" for i in range(len(values))]
+    own = [value.alias(name) for value, name in zip(values.values(), gathered)]
+    keyed = df.select("*", *own, *(b.alias(n) for b, n in zip(buckets, names)))
     keyed, by_keys = _null_free_keys(keyed, by, "__b")
     keyed, bucket_keys = _null_free_keys(keyed, names, "__c")
     keys = by_keys + bucket_keys
-    sums = keyed.groupBy(*keys, *names).agg(F.sum("__v").alias("__bsum"))
+    parts = keyed.groupBy(*keys, *names).agg(*(gather(v).alias(f"{v}p") for v in gathered))
     along = [F.col(n).desc_nulls_last() if descending else F.col(n).asc_nulls_last() for n in names]
     earlier = Window.partitionBy(*by_keys).orderBy(*along).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(*keys, F.coalesce(F.sum("__bsum").over(earlier), F.lit(0)).alias("__boff"))
+    offsets = parts.select(*keys, *(gather(f"{v}p").over(earlier).alias(f"{v}o") for v in gathered))
     inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return keyed.join(offsets, keys).select(*cols, (F.col("__boff") + F.sum("__v").over(inside)).alias(out))
+    found = (join(F.col(f"{v}o"), gather(v).over(inside)).alias(out) for v, out in zip(gathered, values))
+    return keyed.join(offsets, keys).select(*cols, *found)
+
+
+def running_totals(
+    df: DataFrame,
+    by: Sequence[str],
+    buckets: Sequence[Column],
+    order: Sequence[Column],
+    values: dict[str, Column],
+    descending: bool = False,
+) -> DataFrame:
+    """Add for each name in ``values`` the running sum of its value (NULL as 0) per ``by`` group in
+    ``order``, up to and including the row.
+
+    ``buckets`` are expressions that follow ``order``: along it they rise (fall
+    if ``descending``), with NULLs last, such as a date and a range of ids.
+    """
+    values = {name: F.coalesce(value, F.lit(0)) for name, value in values.items()}
+    join = lambda before, own: F.coalesce(before, F.lit(0)) + own
+    return _so_far(df, by, buckets, order, values, F.sum, join, descending)
+
+
+def running_total(
+    df: DataFrame,
+    by: Sequence[str],
+    buckets: Sequence[Column],
+    order: Sequence[Column],
+    value: Column,
+    out: str,
+    descending: bool = False,
+) -> DataFrame:
+    """``running_totals`` of one value, added as ``out``."""
+    return running_totals(df, by, buckets, order, {out: value}, descending)
+
+
+def latest_so_far(
+    df: DataFrame, by: Sequence[str], buckets: Sequence[Column], order: Sequence[Column], value: Column, out: str
+) -> DataFrame:
+    """Add ``out``: the greatest ``value`` of the ``by`` group up to and including the row, NULLs aside.
+
+    With a struct that starts with what the rows are ordered by, this is the last value that was seen.  It
+    answers as-of questions: put the questions among the rows, with a NULL value.
+    ``buckets`` are as in ``running_totals``.
+    """
+    return _so_far(df, by, buckets, order, {out: value}, F.max, F.greatest)
 
 
 def position_in_group(

@@ -4,7 +4,7 @@ lives beside the code of its model; this module only collects them."""
 
 from bazaar import jobs
 from bazaar.streaming import inventory_ledger
-from bazaar.plans import catalog, checks, gold, inventory, reviews, sales, silver
+from bazaar.plans import baskets, catalog, checks, gold, inventory, reviews, sales, silver, stock_matching
 
 ORACLE_SQL: dict[str, str] = {
     "run_quality_report": checks.RUN_QUALITY_REPORT_SQL,
@@ -56,6 +56,9 @@ ORACLE_SQL: dict[str, str] = {
     "moving_average_forecast": inventory.MOVING_AVERAGE_FORECAST_SQL,
     "single_supplier_risk": inventory.SINGLE_SUPPLIER_RISK_SQL,
     "check_single_primary_supplier": inventory.CHECK_SINGLE_PRIMARY_SUPPLIER_SQL,
+    "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "stock_count_reconciliation": stock_matching.STOCK_COUNT_RECONCILIATION_SQL,
+    "stock_at_order": stock_matching.STOCK_AT_ORDER_SQL,
     "stg_reviews": reviews.STG_REVIEWS_SQL,
     "fct_reviews": reviews.FCT_REVIEWS_SQL,
     "rpt_product_ratings": reviews.RPT_PRODUCT_RATINGS_SQL,
