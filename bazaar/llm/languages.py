@@ -15,7 +15,7 @@ UNKNOWN = "und"
 WINDOW_BYTES = 64  # texts are read in windows of so many bytes, side by side
 WINDOWS_AT_ONCE = 2048
 DOCS_PER_LANGUAGE = 500  # documents learned from, for each language
-WINDOWS_PER_DOC = 8
+WINDOWS_PER_DOC = 8  # windows of each that are learned from
 SCORED_DOCS = 2000  # held-out documents that the least score is set on
 
 
@@ -25,20 +25,20 @@ def _windows(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(-1, WINDOW_BYTES)
 
 
-def window_sample(text: str) -> Column:
-    """Up to ``WINDOWS_PER_DOC`` windows from anywhere in each text, one after the other."""
+def window_sample(text: str, windows: int = WINDOWS_PER_DOC) -> Column:
+    """Up to ``windows`` windows from anywhere in each text, one after the other."""
 
     @F.pandas_udf("binary")
     def sample(texts: pd.Series) -> pd.Series:
-        return texts.map(_some_windows)
+        return texts.map(lambda text: _some_windows(text, windows))
 
     return sample(text)
 
 
-def _some_windows(text: str) -> bytes:
+def _some_windows(text: str, windows: int = WINDOWS_PER_DOC) -> bytes:
     rows = _windows(text.encode())
     random = np.random.default_rng(3)
-    return rows[random.permutation(len(rows))[:WINDOWS_PER_DOC]].tobytes()
+    return rows[random.permutation(len(rows))[:windows]].tobytes()
 
 
 class LanguageModel:
@@ -78,8 +78,10 @@ def held_out(doc_id: Column | str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def learn_languages(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
-    """Fit a model on at most ``per_language`` documents of each value of ``lang``.
+def learn_languages(
+    docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE, windows_per_doc: int = WINDOWS_PER_DOC
+) -> LanguageModel:
+    """Fit a model on a sample: ``windows_per_doc`` windows of each of ``per_language`` documents of each ``lang``.
 
     The documents are those with the smallest hashes of their ids, so the
     choice does not depend on how the table is stored.  Held-out documents,
@@ -87,19 +89,21 @@ def learn_languages(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE) -> L
     an id one is taken.
     """
     usable = docs.where(~held_out("doc_id") & F.col("lang").isNotNull() & has_letters("text"))
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("doc_id")).collect()
+    if not sizes:
+        return LanguageModel([], [])
+    # Hashes are spread evenly, so a bound on them yields a little over the documents wanted, in one scan.
+    bounds = {lang: min(2**63 - 1, 2**64 * 3 * per_language // (2 * max(n, 1)) - 2**63) for lang, n in sizes}
+    bound = F.create_map(*(F.lit(x) for pair in bounds.items() for x in pair))[F.col("lang")]
     order = F.xxhash64("doc_id").alias("order")
-    # Smallest hashes first by language, without sorting a language in one task.
-    languages = [row[0] for row in usable.select("lang").distinct().collect()]
-    samples, names = [], []
-    for language in sorted(languages):
-        ids = usable.where(F.col("lang") == language).select(order, "doc_id")
-        chosen = ids.distinct().orderBy("order", "doc_id").limit(per_language)
-        rows = usable.where(F.col("lang") == language).join(F.broadcast(chosen), "doc_id")
-        rows = rows.select("order", "doc_id", window_sample("text").alias("sample"))
-        for row in sorted(rows.groupBy("order", "doc_id").agg(F.max("sample")).collect()):
-            samples.append(bytes(row[2]))
-            names.append(language)
-    return LanguageModel(samples, names)
+    rows = usable.select("lang", order, "doc_id", "text").where(F.col("order") <= bound)
+    rows = rows.select("lang", "order", "doc_id", window_sample("text", windows_per_doc).alias("sample"))
+    found: dict[str, list[bytes]] = {lang: [] for lang in sorted(bounds)}
+    for row in sorted(rows.groupBy("lang", "order", "doc_id").agg(F.max("sample")).collect()):
+        if len(found[row.lang]) < per_language:
+            found[row.lang].append(bytes(row[3]))
+    samples = [sample for own in found.values() for sample in own]
+    return LanguageModel(samples, [lang for lang, own in found.items() for _ in own])
 
 
 def has_letters(text: str) -> Column:

@@ -27,7 +27,7 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 FAN_OUT = 16
 SEARCH_ROWS = 1 << 20  # codes indexed, and tree nodes visited, at a time
-RUN_CODES = 1 << 20  # a run of more codes is divided
+RUN_CODES = 20_000  # a run of more codes is divided, as a search slows down with its size
 
 
 def fingerprint_of(text: str | None, width: int = SHINGLE_WORDS) -> int:
