@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from bazaar.functions import as_date, as_timestamp
 from bazaar.operators import quality
-from bazaar.plans import baskets, builds, catalog, gold, history, inventory, reviews, sales, silver, stock_matching
+from bazaar.plans import baskets, builds, catalog, gold, history, inventory, retention, reviews, sales, silver, stock_matching
 from bazaar.sources import RAW_SCHEMAS, RawTables, warehouse_root
 
 AS_OF = silver.AS_OF
@@ -428,6 +428,11 @@ def stock_at_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers by month of first order who order again in later months."""
+    return retention.customer_retention(Staged(spark, root).orders)
+
+
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of active products in the same order, and how far above chance."""
     staged = Staged(spark, root)

@@ -155,8 +155,9 @@ def freshness(
     as_of_lit = lit_ts(as_of)
     for table, col, df in sources:
         newest = df.agg(F.max(F.col(col).cast("timestamp_ntz")).alias("newest_at"))
-        secs = F.timestamp_diff("SECOND", F.col("newest_at"), as_of_lit)
-        age = F.floor(secs / F.lit(3600)).cast("long")
+        # Differences are cut off towards zero, so whole hours would round a time just ahead up.
+        micros = F.timestamp_diff("MICROSECOND", F.col("newest_at"), as_of_lit)
+        age = ((micros - F.pmod(micros, F.lit(3_600_000_000))) / 3_600_000_000).cast("long")
         parts.append(
             newest.select(
                 F.lit(table).alias("source_table"),

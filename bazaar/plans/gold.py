@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.functions import MONEY, dec, exact_ratio, lit_date, money_mean, money_sum, safe_ratio, to_cents
+from bazaar.functions import MONEY, dec, exact_ratio, flag, lit_date, money_mean, money_sum, safe_ratio, to_cents
 from bazaar.operators.relational import sort_report
 from bazaar.operators.stats import approx_percentiles, exact_percentiles, null_safe_join
 from bazaar.plans import silver
@@ -273,7 +273,7 @@ def fct_order_items(
         "o.is_cancelled",
         "li.has_discount",
         (qty >= 3).alias("is_bulk_purchase"),
-        (net >= 100).alias("is_high_value_line"),
+        flag(net >= 100).alias("is_high_value_line"),
         F.col("li.created_at").alias("line_item_created_at"),
         "li.loaded_at",
     )
@@ -652,7 +652,7 @@ SELECT li.order_item_id, li.order_id, li.product_id, o.customer_id, p.product_na
        CASE WHEN li.unit_price > p.price THEN 'higher_than_current'
             WHEN li.unit_price < p.price THEN 'lower_than_current' ELSE 'same_as_current' END AS price_vs_current,
        o.is_completed, o.is_cancelled, li.has_discount, li.quantity >= 3 AS is_bulk_purchase,
-       li.line_total_after_discount >= 100 AS is_high_value_line, li.created_at AS line_item_created_at, li.loaded_at
+       coalesce(li.line_total_after_discount >= 100, false) AS is_high_value_line, li.created_at AS line_item_created_at, li.loaded_at
 FROM li JOIN o ON li.order_id = o.order_id JOIN p ON li.product_id = p.product_id
 LEFT JOIN c ON o.customer_id = c.customer_id
 """
