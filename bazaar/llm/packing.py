@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import kept, stored
-from .tokens import encoder
+from .tokens import CACHED_BYTES, encoder
 
-CACHED_BYTES = 48_000_000  # of encoded words, in each Python process
+SMALL_CACHE = 48_000_000  # bytes of encoded words, for processes that hold models of other stages too
 BATCH_BYTES = 1_000_000  # of token ids that are handed on together
 PIECES = "id long, start long, length long, tokens binary, doc_tokens long, task long, place long"
 
@@ -35,6 +35,7 @@ def split_documents(
     longest: int = 1024,
     id_column: str = "doc_id",
     text_column: str = "text",
+    cached_bytes: int = CACHED_BYTES,
 ) -> DataFrame:
     """Cut the tokens of each document into pieces of power-of-two length.
 
@@ -47,7 +48,7 @@ def split_documents(
     end = end_id.to_bytes(4, "little")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, task, places = encoder(tokenizer, CACHED_BYTES), TaskContext.get().partitionId(), {}
+        own, task, places = encoder(tokenizer, cached_bytes), TaskContext.get().partitionId(), {}
         rows: list[tuple] = []
         size = 0
         for batch in batches:
@@ -118,5 +119,6 @@ def sequence_digests(docs: DataFrame, tokenizer: str, end_id: int, longest: int
 
 def training_sequences(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 1024) -> DataFrame:
     """The columns of ``sequence_digests`` and ``tokens``, each piece's ids as little-endian unsigned 32-bit numbers."""
-    pieces = split_documents(docs, tokenizer, end_id, longest).withColumn("ids_crc32", F.crc32("tokens"))
+    pieces = split_documents(docs, tokenizer, end_id, longest, cached_bytes=SMALL_CACHE)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("tokens"))
     return _with_digests(stored(pieces, "sequences"), longest, "tokens")
