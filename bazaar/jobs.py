@@ -14,8 +14,24 @@ from pyspark.sql import types as T
 
 from bazaar.functions import as_date, as_timestamp
 from bazaar.operators import quality
-from bazaar.plans import baskets, builds, catalog, gold, history, inventory, retention, reviews, sales, silver, stock_matching
-from bazaar.sources import RAW_SCHEMAS, RawTables, warehouse_root
+from bazaar.plans import (
+    baskets,
+    builds,
+    catalog,
+    gold,
+    history,
+    inventory,
+    profiles,
+    reach,
+    restatements,
+    retention,
+    reviews,
+    sales,
+    silver,
+    stock_matching,
+    warehouse,
+)
+from bazaar.sources import RAW_SCHEMAS, RawTables, read_table, warehouse_root, write_table
 
 AS_OF = silver.AS_OF
 RUN_TS = silver.RUN_TS
@@ -152,6 +168,22 @@ def rpt_campaign_summary(spark: SparkSession, root: str) -> DataFrame:
     return sales.rpt_campaign_summary(Staged(spark, root).campaigns)
 
 
+def rpt_campaign_return_on_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of the orders credited to each campaign over its spend."""
+    staged = Staged(spark, root)
+    return sales.rpt_campaign_return_on_spend(staged.campaigns, staged.raw.order_campaigns, staged.orders)
+
+
+def dim_customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Customer profiles with the days on which each state of them held."""
+    return profiles.dim_customer_history(Staged(spark, root).customers)
+
+
+def customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Customers that share an email or phone, directly or through others."""
+    return profiles.customer_identities(RawTables(spark, root).raw_customers)
+
+
 def dedupe_latest_customers(spark: SparkSession, root: str) -> DataFrame:
     """Newest version of every customer profile."""
     return history.dedupe_latest(RawTables(spark, root).raw_customers, "customer_id", "updated_at")
@@ -427,6 +459,17 @@ def stock_at_order(spark: SparkSession, root: str) -> DataFrame:
     return stock_matching.stock_at_order(staged.order_items, staged.orders, staged.raw.inventory_snapshots)
 
 
+def inventory_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """What late and corrected ledger rows changed in month-end stock after the close."""
+    return restatements.inventory_restatements(RawTables(spark, root).inventory_transactions)
+
+
+def daily_reach_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated buyers per category, month and year, from daily summaries stored in the warehouse."""
+    staged, target = Staged(spark, root), warehouse_root(spark)
+    write_table(reach.daily_buyers(staged.order_items, staged.orders, staged.products), target, "daily_buyers", "gold")
+    return reach.buyers_by_period(read_table(spark, target, "daily_buyers", "gold"))
+
 
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     """Customers by month of first order who order again in later months."""
@@ -625,6 +668,11 @@ def build_inventory_marts(spark: SparkSession, root: str) -> DataFrame:
     return builds.build_inventory_marts(spark, root, warehouse_root(spark))
 
 
+def build_warehouse_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every layer as named catalog tables, with their rows."""
+    return warehouse.build_warehouse_catalog(spark, root, f"{warehouse_root(spark)}/catalog")
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

@@ -4,7 +4,20 @@ lives beside the code of its model; this module only collects them."""
 
 from bazaar import jobs
 from bazaar.streaming import inventory_ledger
-from bazaar.plans import baskets, catalog, checks, gold, inventory, retention, reviews, sales, silver, stock_matching
+from bazaar.plans import (
+    baskets,
+    catalog,
+    checks,
+    gold,
+    inventory,
+    profiles,
+    restatements,
+    retention,
+    reviews,
+    sales,
+    silver,
+    stock_matching,
+)
 
 ORACLE_SQL: dict[str, str] = {
     "run_quality_report": checks.RUN_QUALITY_REPORT_SQL,
@@ -56,6 +69,10 @@ ORACLE_SQL: dict[str, str] = {
     "moving_average_forecast": inventory.MOVING_AVERAGE_FORECAST_SQL,
     "single_supplier_risk": inventory.SINGLE_SUPPLIER_RISK_SQL,
     "check_single_primary_supplier": inventory.CHECK_SINGLE_PRIMARY_SUPPLIER_SQL,
+    "rpt_campaign_return_on_spend": sales.RPT_CAMPAIGN_RETURN_ON_SPEND_SQL,
+    "dim_customer_history": profiles.DIM_CUSTOMER_HISTORY_SQL,
+    "customer_identities": profiles.CUSTOMER_IDENTITIES_SQL,
+    "inventory_restatements": restatements.INVENTORY_RESTATEMENTS_SQL,
     "customer_retention": retention.CUSTOMER_RETENTION_SQL,
     "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "stock_count_reconciliation": stock_matching.STOCK_COUNT_RECONCILIATION_SQL,

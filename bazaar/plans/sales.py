@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.functions import MONEY, cents_to_dollars, dec, money_mean, money_sum, safe_ratio
+from bazaar.functions import MONEY, cents_to_dollars, dec, money, money_mean, money_sum, safe_ratio
 from bazaar.plans import gold, silver
 from bazaar.plans import sqltext as sql
 
@@ -73,8 +73,41 @@ def amounts_in_dollars(df: DataFrame, cents_col: str, out: str = "total_dollars"
     return df.withColumn(out, cents_to_dollars(F.col(cents_col), places).cast(dec(places)))
 
 
+def rpt_campaign_return_on_spend(stg_campaigns: DataFrame, credits: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Orders credited to each campaign, their revenue, and that revenue over the campaign's spend.
+
+    Credits are summed up per campaign before they meet the campaigns; a campaign without any stays, with zeros.
+    """
+    credited = credits.where("campaign_id IS NOT NULL").select("order_id", "campaign_id").dropDuplicates(["order_id"])
+    orders = stg_orders.select("order_id", "total_amount").dropDuplicates(["order_id"])
+    earned = credited.join(orders, "order_id").groupBy("campaign_id").agg(
+        F.count("*").alias("attributed_orders"), money_sum("total_amount").alias("attributed_revenue")
+    )
+    revenue = money("attributed_revenue")
+    return stg_campaigns.join(earned, "campaign_id", "left").select(
+        "campaign_id",
+        "campaign_name",
+        "campaign_type",
+        "spend",
+        F.coalesce("attributed_orders", F.lit(0).cast("long")).alias("attributed_orders"),
+        revenue.alias("attributed_revenue"),
+        safe_ratio(revenue, "spend", 2).cast(MONEY).alias("return_on_ad_spend"),
+    )
+
+
 # ------------------------------------------------------- reference SQL (DuckDB)
 
+RPT_CAMPAIGN_RETURN_ON_SPEND_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, total_amount FROM ({silver.STG_ORDERS_SQL})),
+e AS (SELECT campaign_id, count(*) AS n, sum(total_amount) AS revenue
+      FROM (SELECT DISTINCT order_id, campaign_id FROM order_campaigns) JOIN o USING (order_id) GROUP BY campaign_id)
+SELECT c.campaign_id, campaign_name, campaign_type, spend, coalesce(n, 0) AS attributed_orders,
+       CAST(coalesce(revenue, 0) AS DECIMAL(18,2)) AS attributed_revenue,
+       CAST(CASE WHEN spend > 0 THEN {sql.rdiv(sql.cents('coalesce(revenue, 0)'), sql.cents('spend'), 2)} ELSE 0 END
+            AS DECIMAL(18,2)) AS return_on_ad_spend
+FROM ({silver.STG_MARKETING_CAMPAIGNS_SQL}) c LEFT JOIN e ON e.campaign_id = c.campaign_id
+"""
+
 RPT_MONTHLY_SALES_SQL = f"""
 SELECT order_year_month, CAST(sum(total_amount) AS DECIMAL(18,2)) AS revenue, count(DISTINCT order_id) AS order_count,
        CAST({sql.rdiv(f"sum({sql.cents('total_amount')})", '100 * count(DISTINCT order_id)', 2)} AS DECIMAL(18,2))

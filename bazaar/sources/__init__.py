@@ -6,6 +6,7 @@ from bazaar.sources.io import (
     conform,
     load_seed,
     mart_path,
+    publish_source,
     publish_view,
     read_raw,
     read_raw_table,
@@ -15,16 +16,18 @@ from bazaar.sources.io import (
     warehouse_root,
     write_table,
 )
-from bazaar.sources.schemas import RAW_SCHEMAS, RAW_TABLES
+from bazaar.sources.schemas import RAW_SCHEMAS, RAW_TABLES, SOURCE_SCHEMAS
 
 __all__ = [
     "RAW_SCHEMAS",
     "RAW_TABLES",
     "RawTables",
+    "SOURCE_SCHEMAS",
     "SchemaMismatch",
     "conform",
     "load_seed",
     "mart_path",
+    "publish_source",
     "publish_view",
     "read_raw",
     "read_raw_table",

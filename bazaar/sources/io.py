@@ -1,7 +1,7 @@
 """Reading raw tables with their declared schema, and writing marts.
 
 Raw tables are Parquet folders or files named after the table under a root
-folder.  The file schema is checked against ``RAW_SCHEMAS`` from the Parquet
+folder.  The file schema is checked against ``SOURCE_SCHEMAS`` from the Parquet
 footer only (no data is scanned), then the declared columns are selected and
 widened to the declared types, so the scan reads just the columns a plan uses
 and filters still reach the Parquet reader.
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.sources.schemas import RAW_SCHEMAS
+from bazaar.sources.schemas import SOURCE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -84,7 +84,7 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan raw table ``name`` under ``root`` with its declared schema."""
     df = spark.read.parquet(table_path(spark, root, name))
-    return conform(df, RAW_SCHEMAS[name], name)
+    return conform(df, SOURCE_SCHEMAS[name], name)
 
 
 class RawTables:
@@ -96,7 +96,7 @@ class RawTables:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in RAW_SCHEMAS:
+        if name.startswith("_") or name not in SOURCE_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_raw(self.spark, self.root, name)
@@ -142,16 +142,33 @@ def read_table(spark: SparkSession, root: str, name: str, layer: str | None = No
 
 def read_raw_table(spark: SparkSession, name: str, schema: str) -> DataFrame:
     """Raw table ``name`` of a catalog schema, with its declared columns and types."""
-    return conform(spark.table(f"{schema}.{name}"), RAW_SCHEMAS[name], name)
+    return conform(spark.table(f"{schema}.{name}"), SOURCE_SCHEMAS[name], name)
 
 
-def save_table(df: DataFrame, name: str, layer: str) -> str:
-    """Rebuild catalog table ``name`` in the schema of its layer; returns the full name."""
+def save_table(df: DataFrame, name: str, layer: str, root: str | None = None) -> str:
+    """Rebuild catalog table ``name`` in the schema of its layer; returns the full name.
+
+    With ``root`` its files lie in ``<root>/<layer>/<name>``, so that a session whose catalog
+    doesn't know the table yet replaces it as well.
+    """
     df.sparkSession.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
-    df.write.mode("overwrite").format("parquet").saveAsTable(f"{layer}.{name}")
+    writer = df.write.mode("overwrite").format("parquet")
+    if root:
+        writer = writer.option("path", mart_path(root, name, layer))
+    writer.saveAsTable(f"{layer}.{name}")
     return f"{layer}.{name}"
 
 
+def publish_source(spark: SparkSession, root: str, name: str, layer: str) -> str:
+    """Name raw table ``name`` in a catalog schema, without ``raw_``, and leave its files where they are."""
+    table = f"{layer}.{name.removeprefix('raw_')}"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+    schema = read_raw(spark, root, name).schema
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=table_path(spark, root, name), source="parquet", schema=schema)
+    return table
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a lazy staging result to SQL under ``name`` without storing it."""
     df.createOrReplaceTempView(name)

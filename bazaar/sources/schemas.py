@@ -138,4 +138,15 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
+# Tables that only link others.  They can be read like the rest, but are not among the tables that are ingested and profiled.
+LINK_SCHEMAS: dict[str, T.StructType] = {
+    "order_campaigns": _schema(
+        ("order_id", T.LongType()),
+        ("campaign_id", T.LongType()),
+        ("clicked_at", TS),
+    ),
+}
+
+SOURCE_SCHEMAS: dict[str, T.StructType] = {**RAW_SCHEMAS, **LINK_SCHEMAS}
+
+RAW_TABLES: tuple[str, ...] = tuple(SOURCE_SCHEMAS)
