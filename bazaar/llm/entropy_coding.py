@@ -41,6 +41,11 @@ def scaled_frequencies(counts: np.ndarray) -> np.ndarray:
     return scaled
 
 
+def _checksum(tokens: int, size: int, body: bytes | memoryview) -> int:
+    """Covers the sizes in the header too."""
+    return zlib.crc32(body, zlib.crc32(HEADER.pack(tokens, size, 0)))
+
+
 class TokenCoder:
     """Encodes and decodes blocks of ids under one frequency table."""
 
@@ -76,12 +81,12 @@ class TokenCoder:
             [used.astype("<u4").tobytes(), *(s.astype("<u8").tobytes() for s in states[::-1])]
         )
         body += stream.tobytes()
-        return HEADER.pack(len(ids), len(stream), zlib.crc32(body)) + body
+        return HEADER.pack(len(ids), len(stream), _checksum(len(ids), len(stream), body)) + body
 
     def decode(self, block: bytes) -> np.ndarray:
         """The ids of a block; a damaged one raises ``ValueError``."""
         tokens, size, checksum = HEADER.unpack_from(block)
-        if zlib.crc32(memoryview(block)[HEADER.size :]) != checksum:
+        if _checksum(tokens, size, memoryview(block)[HEADER.size :]) != checksum:
             raise ValueError("a token block does not match its checksum")
         rows = -(-tokens // LANES)
         segments = -(-rows // SEGMENT_STEPS)

@@ -140,6 +140,8 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
             for task, start, keys, lengths, payload in zip(*batch.columns):
                 ids = coder.decode(payload.as_py()).astype("<u4")
                 ends = np.cumsum(lengths.as_py())
+                if len(ids) != ends[-1]:
+                    raise ValueError("a token block does not hold the ids of its documents")
                 starts = ends - lengths.as_py()
                 tokens = [ids[a:b].tobytes() for a, b in zip(starts, ends)]
                 columns = [
