@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 TRAINED_ROLE = "assistant"
 
 
+def render_header(role: str) -> Column:
+    """The line that opens a turn; a null role is rendered as an empty one."""
+    return F.concat(F.lit("<|"), F.coalesce(role, F.lit("")), F.lit("|>\n"))
+
+
 def render_turn(role: str, text: str) -> Column:
-    """A turn as chat text; a null role or text is rendered as an empty one."""
-    empty = F.lit("")
-    return F.concat(
-        F.lit("<|"), F.coalesce(role, empty), F.lit("|>\n"), F.coalesce(text, empty), F.lit("\n")
-    )
+    """A turn as chat text; a null text is rendered as an empty one."""
+    return F.concat(render_header(role), F.coalesce(text, F.lit("")), F.lit("\n"))
 
 
 def preference_segments(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -23,8 +25,9 @@ def preference_segments(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     ``text``; the same ``conv_id`` in both makes a pair.  The longest run of equal
     turns from the start is the prompt and appears once.  Returned are
     ``conv_id``, ``part`` (``prompt``, ``chosen`` or ``rejected``), ``turn``, the
-    rendered ``text``, and ``trained``: true for the turns to learn from, which
-    are the assistant's in the completions.
+    rendered ``text``, ``trained``: true for the turns to learn from, which
+    are the assistant's in the completions, and ``header_chars``: the length of the
+    role's header at the start of ``text``, which is masked in these turns too.
 
     Turns stay rows, so no conversation has to fit in one task; the prompt and
     either completion, sorted by ``turn``, read in order.  Two nulls are equal.  A repeated
@@ -34,7 +37,8 @@ def preference_segments(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     """
 
     def turns(table: DataFrame, side: str) -> DataFrame:
-        table = table.where("conv_id is not null and turn is not null")
+        # By turn as well, in case the table comes with each conversation in one partition.
+        table = table.where("conv_id is not null and turn is not null").repartition("conv_id", "turn")
         said = F.max(F.struct("role", "text")).alias(side)
         return table.groupBy("conv_id", "turn").agg(said)
 
@@ -55,16 +59,21 @@ def preference_segments(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     rows = rows.where("said is not null")
     trained = (F.col("part") != "prompt") & F.col("said.role").eqNullSafe(F.lit(TRAINED_ROLE))
     return rows.select(
-        "conv_id", "part", "turn", render_turn("said.role", "said.text").alias("text"), trained.alias("trained")
+        "conv_id",
+        "part",
+        "turn",
+        render_turn("said.role", "said.text").alias("text"),
+        trained.alias("trained"),
+        F.length(render_header("said.role")).alias("header_chars"),
     )
 
 
 def preference_records(segments: DataFrame) -> DataFrame:
     """One row for each pair, for conversations that fit in one: ``prompt``, ``chosen``, ``rejected``.
 
-    Each is an array of ``turn``, ``text`` and ``trained`` in order.
+    Each is an array of ``turn``, ``text``, ``trained`` and ``header_chars`` in order.
     """
-    turn = F.struct("turn", "text", "trained")
+    turn = F.struct("turn", "text", "trained", "header_chars")
     return segments.groupBy("conv_id").agg(
         *(
             F.array_sort(F.collect_list(F.when(F.col("part") == part, turn))).alias(part)
