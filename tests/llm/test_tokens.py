@@ -43,6 +43,30 @@ def test_overlapping_chunks_count_like_one():
         assert found == len(library_ids(BYTES, text)), text
 
 
+def test_texts_without_spaces_are_spliced_in_bounded_chunks():
+    pick = random.Random(3)
+    parts = ["日本", "語", "の", "。", "、", "「", "」", "'s", "'", "ab", "12", "١", "<|endoftext|>", "\n", "é", "́", "ǅ", "!", "한글"]
+    library = encoder(BYTES).library
+    for _ in range(1500):
+        text = "".join(pick.choices(parts, k=pick.randint(0, 90)))
+        found = count_resynchronised(library, text, pick.choice([8, 30]), pick.choice([2, 9]))
+        assert found == len(library_ids(BYTES, text)), text
+
+    class Recorder:
+        longest = 0
+
+        def encode(self, text, **options):
+            self.longest = max(self.longest, len(text))
+            return library.encode(text, **options)
+
+        def get_added_tokens_decoder(self):
+            return library.get_added_tokens_decoder()
+
+    recorder, text = Recorder(), "日本語の文、次の文。" * 3000
+    assert count_resynchronised(recorder, text, 1000, 50) == len(library_ids(BYTES, text))
+    assert recorder.longest <= 1100
+
+
 def test_counts_of_odd_rows(odd, empty):
     rows = odd.select("code", token_count("text", BYTES, chunk=1000).alias("n")).collect()
     assert {row.code: row.n for row in rows} == {
@@ -88,6 +112,9 @@ def test_coder_round_trip_and_damage():
     damaged = block[:-1] + bytes([block[-1] ^ 1])  # one bit deliberately flipped
     with pytest.raises(ValueError, match="checksum"):
         coder.decode(damaged)
+    shortened = (int.from_bytes(block[:4], "little") - 8).to_bytes(4, "little") + block[4:]  # deliberately wrong count
+    with pytest.raises(ValueError, match="checksum"):
+        coder.decode(shortened)
     with pytest.raises(ValueError, match="missing"):
         coder.encode(np.array([39_999 if not coder.frequencies[39_999] else 0, 2]))
 
