@@ -16,7 +16,7 @@ WINDOW_BYTES = 64  # texts are read in windows of so many bytes, side by side
 WINDOWS_AT_ONCE = 2048
 DOCS_PER_LANGUAGE = 500  # documents learned from, for each language
 WINDOWS_PER_DOC = 8  # windows of each that are learned from
-SCORED_DOCS = 2000  # held-out documents that the least score is set on
+SCORE_STEPS = 1 << 14  # steps from 0 to 1 in which documents are counted by score
 
 
 def _windows(data: bytes) -> np.ndarray:
@@ -134,31 +134,29 @@ def language(text: str, model: LanguageModel) -> Column:
     return F.when(has_letters(text), predict(lettered)).otherwise(unknown)
 
 
-def fewest_errors(scores: np.ndarray, right: np.ndarray) -> float:
+def fewest_errors(scores: np.ndarray, right: np.ndarray, counts: np.ndarray | int = 1) -> float:
     """The score below which to reject predictions, so that fewest right ones go and wrong ones stay.
 
-    It is 0, which rejects nothing, where no score parts them.
+    Each entry stands for ``counts`` predictions.  The result is just above the highest
+    score to reject, or 0, which rejects nothing, where no score parts them.
     """
     order = np.argsort(scores)
-    scores, right = scores[order], right[order]
-    gain = np.append(0, np.cumsum(np.where(right, -1, 1)))  # by how many lowest scores are rejected
+    gains = np.where(right, -1, 1) * counts
+    scores = scores[order]
+    gain = np.append(0, np.cumsum(gains[order]))  # by how many lowest scores are rejected
     gain[1:-1][scores[1:] == scores[:-1]] = -1  # ties fall on one side
     best = int(np.argmax(gain))
-    if best == 0:
-        return 0.0
-    return float(np.nextafter(scores[-1], 2) if best == len(scores) else (scores[best - 1] + scores[best]) / 2)
+    return float(np.nextafter(scores[best - 1], 2)) if best else 0.0
 
 
-def least_score(docs: DataFrame, model: LanguageModel, rows: int = SCORED_DOCS) -> float:
+def least_score(docs: DataFrame, model: LanguageModel) -> float:
     """The score under which a prediction is more likely wrong than right.
 
-    Set on at most ``rows`` held-out documents with a known language.
+    Set on all held-out documents with a known language, counted by score in ``SCORE_STEPS`` steps.
     """
     usable = docs.where(held_out("doc_id") & F.col("lang").isNotNull() & has_letters("text"))
-    order = F.xxhash64("doc_id").alias("order")
-    chosen = usable.select(order, "doc_id").distinct().orderBy("order", "doc_id").limit(rows)
-    scored = usable.join(F.broadcast(chosen.select("doc_id")), "doc_id")
-    scored = scored.select("doc_id", "lang", language("text", model).alias("found"))
-    scored = scored.select("doc_id", F.struct("found.score", (F.col("lang") == F.col("found.lang")).alias("right")).alias("own"))
-    found = [row[1] for row in scored.groupBy("doc_id").agg(F.max("own")).collect()]
-    return fewest_errors(np.array([own.score for own in found]), np.array([own.right for own in found], dtype=bool))
+    scored = usable.select("lang", language("text", model).alias("found"))
+    step = (F.ceil(F.col("found.score") * SCORE_STEPS) / SCORE_STEPS).alias("score")
+    counted = scored.groupBy(step, (F.col("lang") == F.col("found.lang")).alias("right")).count().collect()
+    scores, right, counts = (np.array([row[i] for row in counted], dtype) for i, dtype in enumerate((float, bool, int)))
+    return fewest_errors(scores, right, counts)
