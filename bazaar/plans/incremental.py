@@ -15,6 +15,7 @@ ranks the result.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -122,6 +123,28 @@ class IncrementalMovements:
             self.merge(load, seen)
         return self.table()
 
+    def catch_up(self, ledger: DataFrame) -> DataFrame:
+        """Merge the loads of a whole cleaned ledger, one for each calendar day of ``ingested_at``.
+
+        Each load sees all rows up to the end of its day.  The ledger is stored by day while this runs,
+        so that a load reads only the days that hold dates it can take, not everything before it.
+        """
+        name, day = f"ledger-{uuid.uuid4().hex}", F.to_date(VERSION).alias("load_day")
+        by_day = ledger.select("*", day).where("load_day IS NOT NULL")
+        by_day.hint("rebalance", F.col("load_day")).write.partitionBy("load_day").parquet(f"{self.path}/{name}")
+        stored = self.spark.read.schema(by_day.schema).parquet(f"{self.path}/{name}")
+        latest = dict(stored.groupBy("load_day").agg(F.max(CURSOR)).collect())
+        for load, last in enumerate(sorted(latest)):
+            commits = self.commits()
+            days = [day for day in latest if day <= last]
+            if commits and commits[-1].newest:
+                mark = commits[-1].newest - dt.timedelta(days=self.lookback_days)
+                days = [day for day in days if latest[day] and latest[day] > mark]
+            self.merge(load, stored.where(F.col("load_day").isin(days)).drop("load_day"))
+        folder, files = self._file(name)
+        files.delete(folder, True)
+        return self.table() if latest else self.full_refresh(0, ledger)
+
     def full_refresh(self, load: int, seen: DataFrame) -> DataFrame:
         """Rebuild the target from every row seen, as a single first run."""
         self.merge(load, seen, full=True)
