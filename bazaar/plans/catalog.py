@@ -42,8 +42,8 @@ def dim_categories(stg: DataFrame) -> DataFrame:
     )
 
 
-def _category_lines(dim: DataFrame, stg_products: DataFrame, stg_lines: DataFrame) -> DataFrame:
-    """Order lines tagged with (category_name, department).
+def _product_groups(dim: DataFrame, stg_products: DataFrame) -> DataFrame:
+    """The (category_name, department) of each product.
 
     A product belongs to a category when its staged category label equals the
     category's cleaned name in snake form.  Categories that share a name and
@@ -53,25 +53,29 @@ def _category_lines(dim: DataFrame, stg_products: DataFrame, stg_lines: DataFram
         "category_name", "department", snake_label(F.col("category_name")).alias("category_key")
     ).distinct()
     products = stg_products.select("product_id", F.col("product_category").alias("category_key"))
-    product_groups = products.join(groups, "category_key", "inner").select("product_id", "category_name", "department")
+    return products.join(groups, "category_key", "inner").select("product_id", "category_name", "department")
+
+
+def _category_lines(dim: DataFrame, stg_products: DataFrame, stg_lines: DataFrame) -> DataFrame:
+    """Order lines tagged with (category_name, department)."""
     return stg_lines.select("order_id", "product_id", "quantity", "line_total").join(
-        product_groups, "product_id", "inner"
+        _product_groups(dim, stg_products), "product_id", "inner"
     )
 
 
 def rpt_sales_by_category(dim: DataFrame, stg_products: DataFrame, stg_lines: DataFrame) -> DataFrame:
-    """Distinct orders, units and gross revenue per category; empty categories kept."""
-    sales = (
-        _category_lines(dim, stg_products, stg_lines)
-        .groupBy("category_name", "department")
-        .agg(
-            F.count_distinct("order_id").alias("total_orders"),
-            F.sum("quantity").alias("total_units_sold"),
-            money_sum("line_total").alias("total_revenue"),
-        )
+    """Distinct orders, units and gross revenue per category; empty categories kept.
+
+    Units and revenue are summed per product before they meet the categories, so
+    that only ids are shuffled to count orders.
+    """
+    keys = ["category_name", "department"]
+    orders = _category_lines(dim, stg_products, stg_lines).groupBy(*keys).agg(F.count_distinct("order_id").alias("total_orders"))
+    per_product = stg_lines.groupBy("product_id").agg(F.sum("quantity").alias("units"), money_sum("line_total").alias("revenue"))
+    sums = per_product.join(_product_groups(dim, stg_products), "product_id").groupBy(*keys).agg(
+        F.sum("units").alias("total_units_sold"), money_sum("revenue").alias("total_revenue")
     )
-    groups = dim.select("category_name", "department").distinct()
-    joined = groups.join(sales, ["category_name", "department"], "left")
+    joined = dim.select(*keys).distinct().join(orders, keys, "left").join(sums, keys, "left")
     return joined.select(
         "category_name",
         "department",
